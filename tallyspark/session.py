@@ -36,20 +36,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages and stage their outputs there, so the folder must
     be on storage every executor can reach.  It comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); a
+    session without one gets ``_checkpoints`` under its warehouse folder,
+    which is shared storage on a cluster.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a shared "
-            "folder (for example on the cluster's distributed file system)")
-    return found
+    if found:
+        return found
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
