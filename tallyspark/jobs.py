@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import keymaps, normalize, reports
+from tallyspark.plans import customers, keymaps, normalize, reports, sales
 from tallyspark.sources.feed import read_feed
 
 # The store's counter account: walk-in sales booked under one customer.
@@ -135,3 +135,41 @@ def monthly_sales_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_days_without_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.max_days_without_order(load_store(spark, tables_dir))
+
+
+# Sales analytics ----------------------------------------------------------------
+
+def _store_job(plan):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(load_store(spark, tables_dir))
+    job.__name__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
+
+
+daily_sales = _store_job(sales.daily_sales)
+monthly_sales_by_year = _store_job(sales.monthly_sales_by_year)
+year_over_year_growth = _store_job(sales.year_over_year_growth)
+moving_average_sales = _store_job(sales.moving_average_sales)
+top_products = _store_job(sales.top_products)
+top_products_per_category = _store_job(sales.top_products_per_category)
+category_demand = _store_job(sales.category_demand)
+category_mix_by_country = _store_job(sales.category_mix_by_country)
+revenue_rollup = _store_job(sales.revenue_rollup)
+country_quarter_rank = _store_job(sales.country_quarter_rank)
+amount_statistics = _store_job(sales.amount_statistics)
+sales_anomalies = _store_job(sales.sales_anomalies)
+product_lifecycle = _store_job(sales.product_lifecycle)
+
+# Customer analytics -----------------------------------------------------------------
+
+customer_lifetime_summary = _store_job(customers.customer_lifetime_summary)
+rfm_segments = _store_job(customers.rfm_segments)
+spend_deciles = _store_job(customers.spend_deciles)
+pareto_customers = _store_job(customers.pareto_customers)
+cohort_retention = _store_job(customers.cohort_retention)
+monthly_active_customers = _store_job(customers.monthly_active_customers)
+new_vs_returning_revenue = _store_job(customers.new_vs_returning_revenue)
+basket_size = _store_job(customers.basket_size)
+product_pair_affinity = _store_job(customers.product_pair_affinity)
+order_gap_distribution = _store_job(customers.order_gap_distribution)
