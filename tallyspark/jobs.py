@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import customers, keymaps, normalize, reports, sales
+from tallyspark.plans import customers, keymaps, normalize, quality, reports, sales
+from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
+from tallyspark.sources.store import read_back, write_table
 
 # The store's counter account: walk-in sales booked under one customer.
 COUNTER_ACCOUNT = "Walkin Counter"
@@ -173,3 +175,54 @@ new_vs_returning_revenue = _store_job(customers.new_vs_returning_revenue)
 basket_size = _store_job(customers.basket_size)
 product_pair_affinity = _store_job(customers.product_pair_affinity)
 order_gap_distribution = _store_job(customers.order_gap_distribution)
+
+
+# Data quality -------------------------------------------------------------------
+
+def country_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, accepted, _ = normalize.prepare_feed(_feed(spark, tables_dir), persist=False)
+    return quality.country_region_conflicts(accepted)
+
+
+def product_price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, bought = normalize.prepare_feed(_feed(spark, tables_dir), persist=False)
+    return quality.product_price_conflicts(bought)
+
+
+def category_description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, bought = normalize.prepare_feed(_feed(spark, tables_dir), persist=False)
+    return quality.category_description_conflicts(bought)
+
+
+def late_feed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = feedplan.parse_lines(feedplan.feed_scan(_feed(spark, tables_dir)))
+    bought = feedplan.purchases(feedplan.accepted_lines(parsed), keep=("received_at",))
+    return quality.late_feed_purchases(bought)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_profile(_feed(spark, tables_dir))
+
+
+def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_file_summary(_feed(spark, tables_dir))
+
+
+duplicate_order_lines = _store_job(quality.duplicate_order_lines)
+integrity_audit = _store_job(quality.integrity_audit)
+
+
+def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine orphaned order lines to their own table and return it."""
+    found = quality.orphan_order_lines(load_store(spark, tables_dir))
+    path = scratch_path(spark, "orphan_order_lines")
+    write_table(found, path, sort_within=["order_id"])
+    return read_back(spark, path, like=found)
+
+
+def namesake_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.namesake_customers(load_store(spark, tables_dir).customer_dim)
+
+
+def non_normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.non_normalized_names(load_store(spark, tables_dir).customer_dim)

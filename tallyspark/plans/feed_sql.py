@@ -143,3 +143,97 @@ BY_JOB = {
     "build_product": BUILD_PRODUCT,
     "build_order_detail": BUILD_ORDER_DETAIL,
 }
+
+COUNTRY_REGION_CONFLICTS = FEED_PREFIX + """
+, fr AS (
+  SELECT country, region AS first_region FROM (
+    SELECT country, region, row_number() OVER (PARTITION BY country ORDER BY feed_file, line_no) AS k FROM acc
+  ) WHERE k = 1
+), pr AS (SELECT country, region, count(*) AS lines FROM acc GROUP BY 1, 2)
+SELECT pr.country, pr.region, pr.lines, pr.region = fr.first_region AS first
+FROM pr JOIN fr ON pr.country = fr.country
+WHERE pr.country IN (SELECT country FROM pr GROUP BY country HAVING count(*) >= 2)
+"""
+
+PRODUCT_PRICE_CONFLICTS = FEED_PREFIX + """
+SELECT product_name, list_transform(array_agg(DISTINCT price ORDER BY price), lambda x: CAST(x AS DOUBLE)) AS prices,
+       array_agg(DISTINCT category ORDER BY category) AS categories, count(*) AS purchases,
+       CAST(max(price) AS DOUBLE) AS kept_price
+FROM lines GROUP BY product_name
+HAVING count(DISTINCT price) >= 2 OR count(DISTINCT category) >= 2
+"""
+
+CATEGORY_DESCRIPTION_CONFLICTS = FEED_PREFIX + """
+SELECT l.category, array_agg(DISTINCT l.category_description ORDER BY l.category_description) AS descriptions,
+       any_value(b.category_description) AS kept
+FROM lines l JOIN b_category b ON l.category = b.category
+GROUP BY l.category HAVING count(DISTINCT l.category_description) >= 2
+"""
+
+LATE_FEED_PURCHASES = FEED_PREFIX + """
+SELECT l.feed_file, l.line_no, l.pos, l.order_date, CAST(timezone('UTC', s.received_at) AS DATE) AS received_date,
+       date_diff('day', l.order_date, CAST(timezone('UTC', s.received_at) AS DATE)) AS days_late
+FROM lines l JOIN scan s ON l.feed_file = s.feed_file AND l.line_no = s.line_no
+WHERE date_diff('day', l.order_date, CAST(timezone('UTC', s.received_at) AS DATE)) > 7
+"""
+
+FEED_FILE_SUMMARY = FEED_PREFIX + """
+, raw AS (
+  SELECT feed_file, count(DISTINCT CASE WHEN line_no = 0 THEN received_at END) AS deliveries,
+         count(*) AS raw_rows, min(received_at) AS first_received
+  FROM order_feed GROUP BY feed_file
+), dl AS (SELECT feed_file, count(*) AS data_lines FROM scan GROUP BY 1),
+rj AS (SELECT feed_file, count(DISTINCT line_no) AS rejected FROM faults GROUP BY 1),
+pu AS (SELECT feed_file, count(*) AS purchases FROM lines GROUP BY 1)
+SELECT raw.feed_file, raw.deliveries, raw.raw_rows, coalesce(dl.data_lines, 0) AS data_lines,
+       coalesce(rj.rejected, 0) AS rejected, coalesce(pu.purchases, 0) AS purchases, raw.first_received
+FROM raw LEFT JOIN dl ON raw.feed_file = dl.feed_file LEFT JOIN rj ON raw.feed_file = rj.feed_file
+LEFT JOIN pu ON raw.feed_file = pu.feed_file
+"""
+
+COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = '') AS empties, count(DISTINCT {c}) AS distinct_values, "
+    f"CAST(min(length({c})) AS BIGINT) AS min_length, CAST(max(length({c})) AS BIGINT) AS max_length "
+    f"FROM order_feed"
+    for c in ["name", *_OTHERS]
+)
+
+BY_JOB.update({
+    "country_region_conflicts": COUNTRY_REGION_CONFLICTS,
+    "product_price_conflicts": PRODUCT_PRICE_CONFLICTS,
+    "category_description_conflicts": CATEGORY_DESCRIPTION_CONFLICTS,
+    "late_feed_purchases": LATE_FEED_PURCHASES,
+    "feed_file_summary": FEED_FILE_SUMMARY,
+    "column_profile": COLUMN_PROFILE,
+})
+
+_WS = WHITE_SPACE_CLASS
+
+NON_NORMALIZED_NAMES = f"""
+SELECT customer_id, first_name, last_name, issue FROM (
+  SELECT customer_id, first_name, last_name, unnest([
+    CASE WHEN nfc_normalize(first_name) <> first_name OR nfc_normalize(last_name) <> last_name THEN 'not_nfc' END,
+    CASE WHEN regexp_matches(first_name, '{_TRIM}') OR regexp_matches(last_name, '{_TRIM}') THEN 'outer_space' END,
+    CASE WHEN regexp_matches(first_name, '{_WS}{{2}}') OR regexp_matches(last_name, '{_WS}{{2}}') THEN 'double_space' END,
+    CASE WHEN first_name = '' THEN 'empty_first' END
+  ]) AS issue FROM customer_dim
+) WHERE issue IS NOT NULL
+"""
+
+NAMESAKE_CUSTOMERS = f"""
+WITH k AS (
+  SELECT customer_id,
+         trim(regexp_replace(lower(nfc_normalize(first_name || ' ' || last_name)), '{_WS}+', ' ', 'g')) AS match_key,
+         first_name || CASE WHEN last_name <> '' THEN ' ' || last_name ELSE '' END AS full_name
+  FROM customer_dim
+)
+SELECT match_key, count(*) AS customers, array_agg(customer_id ORDER BY customer_id) AS customer_ids,
+       count(DISTINCT full_name) AS spellings
+FROM k GROUP BY match_key HAVING count(*) >= 2
+"""
+
+BY_JOB.update({
+    "non_normalized_names": NON_NORMALIZED_NAMES,
+    "namesake_customers": NAMESAKE_CUSTOMERS,
+})

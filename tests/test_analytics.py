@@ -22,3 +22,23 @@ ANALYTICS = [
 def test_analytics_match_reference(spark, sf_mid, name):
     df = getattr(jobs, name)(spark, sf_mid)
     assert_same_rows(df, sf_mid, reference_sql(name), rel=1e-7)
+
+
+QUALITY = [
+    "country_region_conflicts", "product_price_conflicts", "category_description_conflicts",
+    "late_feed_purchases", "feed_file_summary", "column_profile", "non_normalized_names",
+    "namesake_customers", "duplicate_order_lines", "orphan_order_lines", "integrity_audit",
+]
+
+
+@pytest.mark.parametrize("name", QUALITY)
+def test_quality_matches_reference(spark, sf_mid, name):
+    df = getattr(jobs, name)(spark, sf_mid)
+    assert_same_rows(df, sf_mid, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["feed_file_summary", "column_profile", "non_normalized_names",
+                                  "duplicate_order_lines", "orphan_order_lines", "integrity_audit"])
+def test_quality_on_odd_tables(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
