@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import customers, keymaps, normalize, quality, reports, sales
+from tallyspark.plans import customers, explore, keymaps, normalize, quality, reports, sales
 from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
 from tallyspark.sources.store import read_back, write_table
@@ -226,3 +226,18 @@ def namesake_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.non_normalized_names(load_store(spark, tables_dir).customer_dim)
+
+
+# Exploration ----------------------------------------------------------------------
+
+approx_distinct_customers = _store_job(explore.approx_distinct_customers)
+approx_amount_quantiles = _store_job(explore.approx_amount_quantiles)
+approx_top_products = _store_job(explore.approx_top_products)
+stratified_customer_sample = _store_job(explore.stratified_customer_sample)
+similar_customers = _store_job(explore.similar_customers)
+sales_forecast = _store_job(explore.sales_forecast)
+customer_segmentation = _store_job(explore.customer_segmentation)
+
+
+def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.customer_identity_resolution(load_store(spark, tables_dir).customer_dim)
