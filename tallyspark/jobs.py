@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import customers, explore, keymaps, normalize, quality, reports, sales
+from tallyspark.plans import customers, explore, keymaps, loads, normalize, quality, reports, sales
 from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
 from tallyspark.sources.store import read_back, write_table
@@ -241,3 +241,56 @@ customer_segmentation = _store_job(explore.customer_segmentation)
 
 def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.customer_identity_resolution(load_store(spark, tables_dir).customer_dim)
+
+
+# Loads --------------------------------------------------------------------------------
+
+# An example question for the ad-hoc SQL job: lines and units per category
+# for lines of at least :min_quantity units.
+ADHOC_EXAMPLE = """
+SELECT c.category, count(*) AS lines, sum(od.quantity) AS units
+FROM order_detail od
+JOIN product_dim p ON od.product_id = p.product_id
+JOIN category_dim c ON p.category_id = c.category_id
+WHERE od.quantity >= :min_quantity
+GROUP BY c.category
+"""
+
+
+def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = load_store(spark, tables_dir).order_detail
+    return loads.table_roundtrip(df, scratch_path(spark, "table_roundtrip"))
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str, sql_text: str = ADHOC_EXAMPLE,
+              args: dict | None = None) -> DataFrame:
+    return loads.adhoc_sql(spark, load_store(spark, tables_dir), sql_text,
+                           args if args is not None else {"min_quantity": 5})
+
+
+def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.run_full_load(spark, _feed(spark, tables_dir), scratch_path(spark, "full_load"))
+
+
+def restart_load(spark: SparkSession, tables_dir: str, stop_after: str = "customer") -> DataFrame:
+    """A full load stopped after ``stop_after`` and started again on the same locations."""
+    feed = _feed(spark, tables_dir)
+    out = scratch_path(spark, "restart_load")
+    try:
+        loads.run_full_load(spark, feed, out, stop_after=stop_after)
+    except loads.LoadInterrupted:
+        pass
+    return loads.run_full_load(spark, feed, out)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.run_incremental_load(spark, _feed(spark, tables_dir), tables_dir,
+                                      scratch_path(spark, "incremental_load"))
+
+
+def report_suite(spark: SparkSession, tables_dir: str, name: str = COUNTER_ACCOUNT) -> DataFrame:
+    return loads.run_report_suite(spark, load_store(spark, tables_dir), scratch_path(spark, "report_suite"), name)
+
+
+def feed_to_reports(spark: SparkSession, tables_dir: str, name: str = COUNTER_ACCOUNT) -> DataFrame:
+    return loads.run_feed_to_reports(spark, _feed(spark, tables_dir), scratch_path(spark, "feed_to_reports"), name)

@@ -237,3 +237,15 @@ BY_JOB.update({
     "non_normalized_names": NON_NORMALIZED_NAMES,
     "namesake_customers": NAMESAKE_CUSTOMERS,
 })
+
+FULL_LOAD = FEED_PREFIX + """
+SELECT 'region' AS table_name, count(*) AS rows FROM b_region
+UNION ALL SELECT 'country', count(*) FROM b_country
+UNION ALL SELECT 'customer', count(*) FROM b_customer_lines
+UNION ALL SELECT 'product_category', count(*) FROM b_category
+UNION ALL SELECT 'product', count(*) FROM b_product_dec
+UNION ALL SELECT 'order_detail', count(*) FROM b_order
+UNION ALL SELECT 'rejected_lines', count(*) FROM faults
+"""
+
+BY_JOB.update({"full_load": FULL_LOAD, "restart_load": FULL_LOAD})
