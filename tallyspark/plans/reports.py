@@ -125,14 +125,17 @@ def top_country_per_region(store: Store) -> DataFrame:
     return country_rank_in_region(store).where(F.col("CountryRegionalRank") == 1)
 
 
-def customer_quarterly_sales(store: Store) -> DataFrame:
-    """Spend per customer id per calendar quarter; customers are not looked up."""
-    lines = priced_lines(store)
-    return lines.groupBy(
+def _quarterly_totals(store: Store) -> DataFrame:
+    return priced_lines(store).groupBy(
         dates.quarter_label("order_date").alias("Quarter"),
         dates.year("order_date").alias("Year"),
         F.col("customer_id").alias("CustomerID"),
-    ).agg(money.rounded(F.sum("amount"), 0).alias("Total")).orderBy("Year", "Quarter", "CustomerID")
+    ).agg(money.rounded(F.sum("amount"), 0).alias("Total"))
+
+
+def customer_quarterly_sales(store: Store) -> DataFrame:
+    """Spend per customer id per calendar quarter; customers are not looked up."""
+    return _quarterly_totals(store).orderBy("Year", "Quarter", "CustomerID")
 
 
 def top_customers_per_quarter(store: Store, n: int = 5) -> DataFrame:
@@ -143,7 +146,7 @@ def top_customers_per_quarter(store: Store, n: int = 5) -> DataFrame:
     customers never gather in one task.
     """
     rank = F.rank().over(Window.partitionBy("Year", "Quarter").orderBy(F.desc("Total")))
-    return customer_quarterly_sales(store).withColumn("CustomerRank", rank.cast("long")) \
+    return _quarterly_totals(store).withColumn("CustomerRank", rank.cast("long")) \
         .where(F.col("CustomerRank") <= n).orderBy("Year", "Quarter", "CustomerRank", "CustomerID")
 
 
