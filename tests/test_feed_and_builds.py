@@ -112,3 +112,43 @@ def test_ids_do_not_depend_on_partitioning(spark, sf_mid):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     ids = a.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
     assert ids[0] == 1 and ids[1] == ids[2]
+
+
+def _line(name, country, region, products, prices, qtys, dates, cats=None):
+    n = len(products.split(";"))
+    cats = cats or ";".join(["Drinks"] * n)
+    return (name, "9 Main St", "Town", country, region, products, cats, ";".join(["Poured"] * n),
+            prices, qtys, dates)
+
+
+def test_first_region_namesakes_and_prices(spark):
+    rows = GOLDEN + [
+        _line("Zed Roe", "France", "Asia", "Tea", "3.00", "1", "20230301"),
+        _line("Li Wei", "Japan", "Asia", "Tea", "2.50", "2", "20230302"),
+        _line("Mo", "Spain", "Europe", "Tea", "2.50", "1", "20230303"),
+    ]
+    built = normalize.normalize(_feed(spark, rows)).store
+    country = {r["country"]: r["region_id"] for r in built.country_dim.collect()}
+    regions = {r["region_id"]: r["region"] for r in built.region_dim.collect()}
+    assert regions[country["France"]] == "Europe"
+    wei = sorted(r["customer_id"] for r in built.customer_dim.where("first_name = 'Li'").collect())
+    assert len(wei) == 2
+    owners = {r["customer_id"] for r in built.order_detail.collect()}
+    assert wei[0] not in owners and wei[1] in owners
+    teas = built.product_dim.where("product_name = 'Tea'").collect()
+    assert sorted(r["unit_price"] for r in teas) == [2.5, 3.0]
+    top_tea = max(teas, key=lambda r: r["unit_price"])["product_id"]
+    tea_lines = built.order_detail.join(built.product_dim.where("product_name = 'Tea'"), "product_id")
+    assert {r["product_id"] for r in tea_lines.collect()} == {top_tea}
+    mo = reports.customer_order_lines(built, "Mo").collect()
+    assert [(r["Name"], r["ProductName"], r["Total"]) for r in mo] == [("Mo", "Tea", 3.0)]
+    assert reports.customer_total(built, "Nobody").collect()[0].asDict() == {"Name": None, "Total": None}
+
+
+def test_quarter_ranks_are_gapped_and_keep_ties(spark):
+    totals = [90, 80, 80, 70, 60, 60, 50]
+    rows = [_line(f"C{i} X", "France", "Europe", f"Item {i}", f"{t}.00", "1", "20230110")
+            for i, t in enumerate(totals)]
+    built = normalize.normalize(_feed(spark, rows)).store
+    ranked = reports.top_customers_per_quarter(built).collect()
+    assert sorted(r["CustomerRank"] for r in ranked) == [1, 2, 2, 4, 5, 5]
