@@ -7,7 +7,8 @@ which files each micro-batch took.  Every micro-batch:
 * drops header rows and blank lines and keeps the earliest copy of each
   line inside the batch;
 * drops lines whose (feed_file, line_no) an earlier batch already kept, so
-  a file delivered again later adds nothing;
+  a file delivered again later adds nothing (earlier line keys are read only
+  for files an earlier batch saw);
 * checks the new lines and writes, each under ``batch_id=<n>``: the kept
   lines, the accepted purchases, the quarantined faults, and small per-batch
   increments of the monitoring counts (intake per hour, revenue per region
@@ -71,11 +72,16 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                .agg(F.count(F.lit(1)).alias("raw_rows")), out_dir, "intake_raw", batch_id)
 
         scanned = feedplan.feed_scan(raw)
-        seen = _earlier(spark, out_dir, "lines", batch_id)
-        if seen is not None:
-            batch_files = scanned.select("feed_file").distinct()
-            seen = seen.join(batch_files, "feed_file", "left_semi").select(*KEY)
-            scanned = scanned.join(seen, KEY, "left_anti")
+        # A repeated delivery repeats whole files: only lines of files that an
+        # earlier batch already saw need the line-level check.  The file list
+        # of one batch is small, so it is collected and pushed into the scan.
+        seen_files = _earlier(spark, out_dir, "file_lines", batch_id)
+        if seen_files is not None:
+            again = [r["feed_file"] for r in raw.select("feed_file").distinct()
+                     .join(seen_files.select("feed_file"), "feed_file", "left_semi").collect()]
+            if again:
+                seen = _earlier(spark, out_dir, "lines", batch_id).where(F.col("feed_file").isin(again))
+                scanned = scanned.join(seen.select(*KEY), KEY, "left_anti")
         parsed = feedplan.parse_lines(scanned).persist()
         try:
             rejected = F.size("_faults") > 0
