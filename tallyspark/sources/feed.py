@@ -36,9 +36,9 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     Every line becomes a row; fields are taken by position with no quoting,
     an absent trailing field is null and extra fields are ignored.  The line
     number within each file is rebuilt without reading a file in one task:
-    each split's lines are counted, the counts of earlier splits of the same
-    file give the split's first line number, and the position within the
-    split follows the scan order.  ``received_at`` is the file's
+    each split's lines are counted (a small table, one row per split), the
+    counts of earlier splits of the same file give the split's first line
+    number, and the position within the split follows the scan order.  ``received_at`` is the file's
     modification time.
     """
     raw = (
@@ -49,18 +49,21 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value"),
         )
+        # A file scan splits the same listing the same way every time, so the
+        # ids below repeat exactly when the scan runs again (a second pass, or
+        # a task re-run after a lost executor); the text is never copied.
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
-    blocks = raw.groupBy("feed_file", "_block").agg(
+    blocks = raw.select("feed_file", "_block", "_row").groupBy("feed_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
+    # One row per file split; a file's window holds its splits only.
     blocks = blocks.withColumn(
         "_first_line",
         F.coalesce(
             F.sum("_lines").over(Window.partitionBy("feed_file").orderBy("_block")
                                  .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)),
-    )
+    ).checkpoint(eager=True)
     numbered = raw.join(blocks.select("feed_file", "_block", "_first_row", "_first_line"),
                         ["feed_file", "_block"])
     parts = F.split(F.col("value"), "\t", -1)
