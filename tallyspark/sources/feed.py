@@ -49,9 +49,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value"),
         )
-        # A file scan splits the same listing the same way every time, so the
-        # ids below repeat exactly when the scan runs again (a second pass, or
-        # a task re-run after a lost executor); the text is never copied.
+        # A file scan splits the same listing the same way under the same
+        # settings, so the ids below repeat exactly when the scan runs again
+        # within one execution (the second pass below, or a task re-run after
+        # a lost executor); the text is never copied.  The split counts stay
+        # lazy so both passes always run under the same settings.
         .withColumn("_row", F.monotonically_increasing_id())
     )
     blocks = raw.select("feed_file", "_block", "_row").groupBy("feed_file", "_block").agg(
@@ -63,7 +65,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
             F.sum("_lines").over(Window.partitionBy("feed_file").orderBy("_block")
                                  .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)),
-    ).checkpoint(eager=True)
+    )
     numbered = raw.join(blocks.select("feed_file", "_block", "_first_row", "_first_line"),
                         ["feed_file", "_block"])
     parts = F.split(F.col("value"), "\t", -1)
