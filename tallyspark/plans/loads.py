@@ -111,10 +111,9 @@ def run_full_load(spark: SparkSession, feed: DataFrame, out_dir: str,
 
     def step(name: str, build: Callable[[], DataFrame], path: str, count: bool = True) -> None:
         if name not in done:
-            write_table(build(), path)
+            rows = write_table(build(), path)
             if stop_after == name:
                 raise LoadInterrupted(name)
-            rows = spark.read.parquet(path).count() if count else -1
             _record_step(spark, out_dir, name, fingerprint, rows)
             done[name] = rows
         if count:
@@ -181,9 +180,7 @@ def run_report_suite(spark: SparkSession, store: Store, out_dir: str, name: str)
     """Write every report to ``out_dir/<report>`` (replacing earlier output); report row counts."""
     rows = []
     for report, df in report_frames(store, name).items():
-        path = f"{out_dir}/{report}"
-        write_table(df, path)
-        rows.append((report, spark.read.parquet(path).count()))
+        rows.append((report, write_table(df, f"{out_dir}/{report}")))
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 

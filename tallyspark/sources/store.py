@@ -8,21 +8,26 @@ executor's task is simply re-run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                sort_within: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path`` (mode 'overwrite' or 'append').
+                sort_within: list[str] | None = None) -> int:
+    """Write ``df`` as Parquet at ``path`` (mode 'overwrite' or 'append'); return its row count.
 
-    ``sort_within`` orders rows inside each file, so a filter on those
-    columns can skip row groups by their min/max statistics.
+    The rows are counted while they are written (an observed metric), so
+    the count costs no second pass.  ``sort_within`` orders rows inside
+    each file, so a filter on those columns can skip row groups by their
+    min/max statistics.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode(mode).parquet(path)
+    seen = Observation("rows_written")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(seen.get["rows"])
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
