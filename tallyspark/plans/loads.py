@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,12 +177,18 @@ def report_frames(store: Store, name: str) -> dict[str, DataFrame]:
     }
 
 
-def run_report_suite(spark: SparkSession, store: Store, out_dir: str, name: str) -> DataFrame:
-    """Write every report to ``out_dir/<report>`` (replacing earlier output); report row counts."""
-    rows = []
-    for report, df in report_frames(store, name).items():
-        rows.append((report, write_table(df, f"{out_dir}/{report}")))
-    return spark.createDataFrame(rows, "report string, rows bigint")
+def run_report_suite(spark: SparkSession, store: Store, out_dir: str, name: str,
+                     parallel_jobs: int = 4) -> DataFrame:
+    """Write every report to ``out_dir/<report>`` (replacing earlier output); report row counts.
+
+    The reports are independent, so their jobs are submitted from a few
+    threads at once and share the cluster instead of queueing one by one.
+    """
+    frames = report_frames(store, name)
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = dict(zip(frames, pool.map(
+            lambda item: write_table(item[1], f"{out_dir}/{item[0]}"), frames.items())))
+    return spark.createDataFrame([(r, counts[r]) for r in frames], "report string, rows bigint")
 
 
 def run_feed_to_reports(spark: SparkSession, feed: DataFrame, out_dir: str, name: str) -> DataFrame:
