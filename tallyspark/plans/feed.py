@@ -34,14 +34,6 @@ ITEM_LISTS = {
     "order_dates": "_dates",
 }
 
-FAULT = T.StructType([
-    T.StructField("position", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
-
-SCAN_COLUMNS = ["feed_file", "line_no", "received_at", *FEED_TEXT_FIELDS]
-FEED_ORDER = ["feed_file", "line_no"]
-
 
 def feed_scan(feed: DataFrame) -> DataFrame:
     """One row per data line, in feed order (feed_file, then line_no).

@@ -37,7 +37,6 @@ from tallyspark.plans import feed as feedplan
 
 ALERT_SHARE = 0.01
 KEY = ["feed_file", "line_no"]
-INCREMENTS = ["intake_raw", "region_revenue", "customer_spend", "late_purchases", "product_units", "file_lines"]
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

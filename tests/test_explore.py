@@ -10,7 +10,6 @@ import unicodedata
 import duckdb
 import numpy as np
 import pandas as pd
-import pytest
 
 from tallyspark import jobs
 
