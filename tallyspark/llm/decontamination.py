@@ -21,7 +21,7 @@ from tallyspark.llm.arrowtext import shingles, slices, word_hashes
 from tallyspark.llm.fingerprints import row_count
 
 SEED_WORDS = 3
-MIN_SCORE = 0.5
+MIN_SCORE = 0.4
 BLOCK_ITEMS = 20_000  # a few million words: some tens of megabytes in a task
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -142,8 +142,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  min_score: float = MIN_SCORE) -> DataFrame:
     """Each document with each benchmark item it copies, and the alignment ``score``.
 
-    A score of 1 is a full copy in any case and spacing; 0.5, the least
-    reported, is about a third of the words replaced.  An item's n-grams that
+    A score of 1 is a full copy in any case and spacing; 0.4, the least
+    reported, is about two fifths of the words replaced.  An item's n-grams that
     are far more frequent in the corpus than its others are no seeds.  Items
     of fewer than ``words`` words match only a text that is nothing else.
     Null and empty texts and items match nothing.

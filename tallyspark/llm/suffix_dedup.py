@@ -293,15 +293,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Copies of a whole text are removed whole; one of them stands for all in what follows.
     whole = slim.where(F.col("n_bytes") >= length).groupBy("sha").agg(
         F.min("key").alias("key"), F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    one = whole.join(places, "key").select(F.col("key").alias("_key"), F.col("id").alias("_id"), "sha", "places")
+    one = whole.join(places, "key").select(F.col("key").alias("_key"), F.col("id").alias("_id"), "sha", "copies", "places")
     suspects = staged(text.join(one, (F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id")))
-                      .select("sha", "text", "places"), "suspects")
+                      .select("sha", "text", "copies", "places"), "suspects")
     n_places = suspects.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     n_owners = max(parallel, n_places // OWNER_ANCHORS + 1)
     spans = suspects.mapInArrow(_runs(length, group, n_owners), _RUN).groupBy("owner") \
         .applyInPandas(_merge_owner(length, group), "sha binary, start int, end int")
     found = spans.groupBy("sha").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    cut = suspects.select("sha", "text").join(found, "sha") \
+    cut = suspects.where("copies = 1").select("sha", "text").join(found, "sha") \
         .mapInArrow(_cut, "sha binary, spans array<struct<start:int,end:int>>, kept binary")
     copied = F.col("copies") > 1
     everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end")))
