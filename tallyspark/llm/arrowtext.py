@@ -16,6 +16,8 @@ SLICE_BYTES = 2_000_000
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+_PUNCTUATION = np.frombuffer(b".,;:!?\"'()[]{}*#$%&-_|", np.uint8)
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # One random 64-bit value per byte; upper-case A-Z share the lower-case values.
@@ -65,6 +67,11 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         first = last
 
 
+def without_punctuation(data: np.ndarray) -> np.ndarray:
+    """The bytes with spaces for ASCII punctuation."""
+    return np.where(np.isin(data, _PUNCTUATION), np.uint8(0x20), data)
+
+
 def prefix_hash(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """``c`` such that ``c[e] - c[s]``, shifted back by ``s``, hashes bytes ``s:e``."""
     out = np.zeros(len(data) + 1, np.uint64)

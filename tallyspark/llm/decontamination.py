@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrowtext import shingles, slices, word_hashes
+from tallyspark.llm.arrowtext import shingles, slices, without_punctuation, word_hashes
 from tallyspark.llm.fingerprints import row_count
 
 SEED_WORDS = 3
@@ -40,7 +40,7 @@ class Items:
     def of(texts: list[str], words: int = SEED_WORDS) -> Items:
         held, seeds, item, place = [], [], [], []
         for first, last, data, at in slices(pa.array(texts, pa.string())):
-            hashes, _, _, word_at = word_hashes(data, at)
+            hashes, _, _, word_at = word_hashes(without_punctuation(data), at)
             grams, gram_at = shingles(hashes, word_at, words)
             held += [hashes[word_at[i]:word_at[i + 1]] for i in range(last - first)]
             seeds.append(grams)
@@ -85,7 +85,7 @@ def _seed_counts(items: Items, words: int):
         total = np.zeros(len(items.seeds), np.int64)
         for batch in batches:
             for _, _, data, at in slices(batch.column(0)):
-                hashes, _, _, word_at = word_hashes(data, at)
+                hashes, _, _, word_at = word_hashes(without_punctuation(data), at)
                 grams, gram_at = shingles(hashes, word_at, words)
                 hit = items.hits(grams)
                 row = np.searchsorted(gram_at, hit, "right")
@@ -104,7 +104,7 @@ def _aligned(items: Items, words: int, min_score: float):
         for batch in batches:
             found: dict[int, list[tuple[int, np.ndarray]]] = {}
             for first, last, data, at in slices(batch.column(1)):
-                hashes, _, _, word_at = word_hashes(data, at)
+                hashes, _, _, word_at = word_hashes(without_punctuation(data), at)
                 grams, gram_at = shingles(hashes, word_at, words)
                 hit = items.hits(grams)
                 low = np.searchsorted(items.seeds, grams[hit])
@@ -142,27 +142,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  min_score: float = MIN_SCORE) -> DataFrame:
     """Each document with each benchmark item it copies, and the alignment ``score``.
 
-    A score of 1 is a full copy in any case and spacing; 0.4, the least
+    A score of 1 is a full copy in any case, spacing and punctuation; 0.4, the least
     reported, is about two fifths of the words replaced.  An item's n-grams that
     are far more frequent in the corpus than its others are no seeds.  Items
     of fewer than ``words`` words match only a text that is nothing else.
     Null and empty texts and items match nothing.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("name"), F.col(item_text_col).alias("body"))
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("name"), F.lower(item_text_col).alias("body"))
     blocks = max(1, -(-row_count(items) // BLOCK_ITEMS))
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == block).orderBy("name", "body").collect()
         held = Items.of([r["body"] for r in rows], words)
         counts = np.zeros(len(held.seeds), np.int64)
-        for r in docs.select(text_col).mapInArrow(_seed_counts(held, words), "seed bigint, n bigint") \
+        for r in texts.select("text").mapInArrow(_seed_counts(held, words), "seed bigint, n bigint") \
                 .groupBy("seed").agg(F.sum("n").alias("n")).collect():  # one row per seed of the block
             counts[r["seed"]] = r["n"]
         counts = counts[np.searchsorted(held.seeds, held.seeds)]  # equal seeds were counted at the first
         usual = np.array([np.median(counts[held.item == i]) if (held.item == i).any() else 0 for i in range(len(rows))])
         rare = counts <= 4 * usual[held.item] + 10 if len(rows) else np.zeros(0, bool)
-        hits = docs.select(id_col, text_col).mapInArrow(
+        hits = texts.mapInArrow(
             _aligned(held.keep(rare), words, min_score), f"id {kind}, item bigint, score double")
         names = docs.sparkSession.createDataFrame(
             [(i, r["name"]) for i, r in enumerate(rows)], f"item bigint, name {benchmark.schema[item_col].dataType.simpleString()}")

@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrowtext import prefix_hash, slices, span_hash, word_hashes
+from tallyspark.llm.arrowtext import prefix_hash, slices, span_hash, without_punctuation, word_hashes
 
 MAX_LABELLED = 20_000
 MAX_WORDS = 2_000
 MIN_DOCS = 3
 STEM_BYTES = 4
-_EDGES = b".,;:!?\"'()[]{}*#$%&-_|"
 
 
 @dataclass
@@ -39,8 +38,7 @@ def _terms(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Punctuation counts as space.  Beginnings catch the endings and compounds
     of a word that were not in the labelled sample.
     """
-    clean = data.copy()
-    clean[np.isin(data, np.frombuffer(_EDGES, np.uint8))] = 0x20
+    clean = without_punctuation(data)
     words, start, end, word_at = word_hashes(clean, at)
     stems = ~span_hash(prefix_hash(clean, lower=True), start, np.minimum(start + STEM_BYTES, end))
     return np.stack([words, stems], axis=1).ravel(), 2 * word_at
