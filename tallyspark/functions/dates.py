@@ -40,3 +40,13 @@ def month_start(col: Column | str) -> Column:
 def iso_date(col: Column | str) -> Column:
     """Date as 'yyyy-MM-dd' text."""
     return F.date_format(_col(col), "yyyy-MM-dd")
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC calendar date of a point in time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
+def utc_hour(timestamp: Column | str) -> Column:
+    """The start of the UTC hour that holds a point in time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3600) * 3600)

@@ -11,7 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRICE = T.DecimalType(18, 6)
+# Up to 14 whole and 10 fractional digits.  Times a quantity of up to 13 digits
+# that is the widest product a decimal holds exactly; beyond it Spark raises an
+# error instead of reporting a wrong amount.
+PRICE = T.DecimalType(24, 10)
+QUANTITY = T.DecimalType(13, 0)
 
 
 def price(col: Column | str) -> Column:
@@ -23,7 +27,7 @@ def price(col: Column | str) -> Column:
 def amount(unit_price: Column | str, quantity: Column | str) -> Column:
     """Exact line amount: price times quantity."""
     quantity = F.col(quantity) if isinstance(quantity, str) else quantity
-    return price(unit_price) * quantity.cast(T.DecimalType(20, 0))
+    return price(unit_price) * quantity.cast(QUANTITY)
 
 
 def rounded(col: Column | str, scale: int = 2) -> Column:

@@ -32,7 +32,11 @@ def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedplan.rejected_lines(feedplan.parse_lines(feedplan.feed_scan(_feed(spark, tables_dir))))
+    """Quarantine the faults of unloadable lines to their own table and return it."""
+    found = feedplan.rejected_lines(feedplan.parse_lines(feedplan.feed_scan(_feed(spark, tables_dir))))
+    path = scratch_path(spark, "rejected_lines")
+    write_table(found, path)
+    return read_back(spark, path, like=found)
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

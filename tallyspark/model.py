@@ -120,8 +120,13 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read store table ``name`` with its declared schema (no inference)."""
+    return read_parts(spark, [table_path(folder, name)], name)
+
+
+def read_parts(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Read store table ``name`` from the data sets that make it up."""
     schema, _ = STORE_TABLES[name]
-    df = spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(*paths)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema])
 
 

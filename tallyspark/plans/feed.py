@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions import money
 from tallyspark.functions.text import rstrip_ws, split_items, strip_ws
 from tallyspark.model import FEED_TEXT_FIELDS
 
@@ -71,8 +70,7 @@ def _faults_at(item: Column, i: Column) -> Column:
         cond = item[arr].isNull()
         missing = cond if missing is None else (missing | cond)
     price, qty, date = item["_prices"], item["_quantities"], item["_dates"]
-    bad_price = price.isNotNull() & (
-        ~price.rlike(PRICE_PATTERN) | price.try_cast(money.PRICE).isNull())
+    bad_price = price.isNotNull() & ~price.rlike(PRICE_PATTERN)
     bad_qty = qty.isNotNull() & (
         ~qty.rlike(QUANTITY_PATTERN) | qty.try_cast(T.LongType()).isNull())
     bad_date = date.isNotNull() & (
@@ -123,23 +121,20 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 def purchases(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per purchase of the accepted lines.
 
-    ``price`` keeps the exact decimal value of the price text next to the
-    reported double ``unit_price``; ``keep`` names extra line columns to carry.
+    ``keep`` names extra line columns to carry.
     """
     exploded = accepted.select(
         "feed_file", "line_no", "name", "address", "city", "country", "region",
         *keep, F.posexplode("_items").alias("_pos", "_it"))
-    price = F.col("_it._prices").try_cast(money.PRICE)
     return exploded.select(
         "feed_file", "line_no", F.col("_pos").cast("long").alias("pos"),
         "name", "address", "city", "country", "region",
         F.col("_it._names").alias("product_name"),
         F.col("_it._categories").alias("category"),
         F.col("_it._descriptions").alias("category_description"),
-        price.cast("double").alias("unit_price"),
+        F.col("_it._prices").try_cast("double").alias("unit_price"),
         F.col("_it._quantities").try_cast(T.LongType()).alias("quantity"),
         F.try_to_date(F.col("_it._dates"), "yyyyMMdd").alias("order_date"),
-        price.alias("price"),
         *keep,
     )
 

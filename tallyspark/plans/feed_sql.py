@@ -49,7 +49,7 @@ WITH scan AS (
       CASE WHEN len(c_l) <= pos OR len(d_l) <= pos OR len(p_l) <= pos OR len(q_l) <= pos
                 OR len(o_l) <= pos THEN 'missing_item' END,
       CASE WHEN len(p_l) > pos AND NOT (regexp_full_match(p_l[pos + 1], '[0-9]+(\\.[0-9]+)?')
-                AND TRY_CAST(p_l[pos + 1] AS DECIMAL(18,6)) IS NOT NULL) THEN 'bad_price' END,
+                ) THEN 'bad_price' END,
       CASE WHEN len(q_l) > pos AND NOT (regexp_full_match(q_l[pos + 1], '-?[0-9]+')
                 AND TRY_CAST(q_l[pos + 1] AS BIGINT) IS NOT NULL) THEN 'bad_quantity' END,
       CASE WHEN len(o_l) > pos AND NOT (regexp_full_match(o_l[pos + 1], '[0-9]{{8}}')
@@ -62,8 +62,8 @@ WITH scan AS (
 ), lines AS (
   SELECT feed_file, line_no, pos, name, address, city, country, region,
          n_l[pos + 1] AS product_name, c_l[pos + 1] AS category, d_l[pos + 1] AS category_description,
-         CAST(p_l[pos + 1] AS DECIMAL(18,6)) AS price,
-         CAST(CAST(p_l[pos + 1] AS DECIMAL(18,6)) AS DOUBLE) AS unit_price,
+         CAST(p_l[pos + 1] AS DECIMAL(24,10)) AS price,
+         CAST(p_l[pos + 1] AS DOUBLE) AS unit_price,
          CAST(q_l[pos + 1] AS BIGINT) AS quantity,
          CAST(strptime(o_l[pos + 1], '%Y%m%d') AS DATE) AS order_date
   FROM pos p

@@ -1,16 +1,14 @@
 """Loads: building the store from a feed, merging a feed into a store, and
 running the report suite, each writing its tables.
 
-Every table is written through Spark's file commit protocol (files appear
-only when the whole job commits).  A load records each finished step in a
-step log next to its tables; started again with the same input and output,
-it skips finished steps and redoes the rest, so a stopped load ends with
-exactly the tables of an uninterrupted one.
-
-An incremental merge writes a complete new version of the store into its
-own folder and then publishes it with one appended commit record; readers
-resolve the latest record, so they see the store before or after a merge,
-never in between.
+Nothing is ever overwritten in place.  A full load writes its tables to a
+folder of its own run and a merge only writes the rows it adds; one appended
+record then publishes them.  Readers follow the latest record, so they see the
+tables before or after a load, never in between.
+
+A load that was stopped is resumed by the next one with the same feed: it
+keeps the steps that its run finished and redoes the rest.  A finished load
+run again starts over.
 """
 
 from __future__ import annotations
@@ -20,12 +18,11 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyspark.functions.text import full_name
-from tallyspark.model import STORE_TABLES, Store, load_store
+from tallyspark.model import STORE_TABLES, Store, read_parts, table_path
 from tallyspark.operators.dense_ids import assign_dense_ids
 from tallyspark.operators.keymap import key_map
 from tallyspark.plans import feed as feedplan
@@ -65,35 +62,30 @@ def adhoc_sql(spark: SparkSession, store: Store, sql_text: str, args: dict | Non
     return spark.sql(sql_text, args=args) if args else spark.sql(sql_text)
 
 
-# Step log ---------------------------------------------------------------------------
+# Runs and steps ---------------------------------------------------------------------
 
-STEP_SCHEMA = T.StructType([
-    T.StructField("step", T.StringType()),
-    T.StructField("fingerprint", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("finished_at", T.DoubleType()),
-])
+RUN_SCHEMA = "seq bigint, run string, feed string, finished boolean"
+STEP_SCHEMA = "step string, rows bigint"
 
 
-def _finished_steps(spark: SparkSession, out_dir: str, fingerprint: str) -> dict[str, int]:
+def _records(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The small log at ``path``: a handful of records per load."""
     try:
-        log = spark.read.schema(STEP_SCHEMA).json(f"{out_dir}/_steps")
-        rows = log.where(F.col("fingerprint") == fingerprint).collect()
-    except Exception as err:  # no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
+        return spark.read.schema(schema).json(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
-    return {r["step"]: r["rows"] for r in rows}
 
 
-def _record_step(spark: SparkSession, out_dir: str, step: str, fingerprint: str, rows: int) -> None:
-    spark.createDataFrame([(step, fingerprint, rows, time.time())], STEP_SCHEMA) \
-        .coalesce(1).write.mode("append").json(f"{out_dir}/_steps")
+def _record(spark: SparkSession, path: str, schema: str, *values) -> None:
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").json(path)
 
 
-def _fingerprint(df: DataFrame, label: str) -> str:
-    files = ",".join(sorted(df.inputFiles()))
-    return f"{label}:{uuid.uuid5(uuid.NAMESPACE_URL, files)}"
+def _content(feed: DataFrame) -> str:
+    """Row count and hash sum of a feed: equal for equal rows in any order and any files."""
+    row = feed.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def run_full_load(spark: SparkSession, feed: DataFrame, out_dir: str,
@@ -102,62 +94,67 @@ def run_full_load(spark: SparkSession, feed: DataFrame, out_dir: str,
 
     Steps, each writing one table: the checked lines (shared by every
     build), rejected_lines, region, country, customer, product_category,
-    product, order_detail.  Later steps read earlier tables back from
-    ``out_dir``.  ``stop_after`` names a step after whose write the load
-    stops, as if killed before recording it.
+    product, order_detail.  Later steps read earlier tables back.  The new
+    tables take the place of earlier ones once all are written and audited.
+    ``stop_after`` names a step after whose write the load stops, as if killed
+    before recording it.
     """
-    fingerprint = _fingerprint(feed, "full_load")
-    done = _finished_steps(spark, out_dir, fingerprint)
-    counts: dict[str, int] = {}
-
-    def step(name: str, build: Callable[[], DataFrame], path: str, count: bool = True) -> None:
+    content = _content(feed)
+    last = max(_records(spark, f"{out_dir}/_runs", RUN_SCHEMA), key=lambda r: r["seq"], default=None)
+    if last and not last["finished"] and last["feed"] == content:
+        run = last["run"]
+    else:
+        run = f"run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        _record(spark, f"{out_dir}/_runs", RUN_SCHEMA, time.time_ns(), run, content, False)
+    folder = f"{out_dir}/{run}"
+    done = {r["step"]: r["rows"] for r in _records(spark, f"{folder}/_steps", STEP_SCHEMA)}
+
+    def step(name: str, build: Callable[[], DataFrame], path: str | None = None) -> None:
         if name not in done:
-            rows = write_table(build(), path)
+            rows = write_table(build(), path or f"{folder}/{name}")
             if stop_after == name:
                 raise LoadInterrupted(name)
-            _record_step(spark, out_dir, name, fingerprint, rows)
+            _record(spark, f"{folder}/_steps", STEP_SCHEMA, name, rows)
             done[name] = rows
-        if count:
-            counts[name] = done[name]
 
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    parsed_path = f"{out_dir}/_work/checked_lines"
-    step("checked_lines", lambda: feedplan.parse_lines(feedplan.feed_scan(feed)), parsed_path, count=False)
-    parsed = spark.read.parquet(parsed_path)
+    step("checked_lines", lambda: feedplan.parse_lines(feedplan.feed_scan(feed)), f"{folder}/_work/checked_lines")
+    parsed = table("_work/checked_lines")
     accepted = feedplan.accepted_lines(parsed)
     bought = feedplan.purchases(accepted)
-    step("rejected_lines", lambda: feedplan.rejected_lines(parsed), f"{out_dir}/rejected_lines")
-    step("region", lambda: normalize.build_region(accepted), f"{out_dir}/region")
-    step("country", lambda: normalize.build_country(accepted, table("region")), f"{out_dir}/country")
-    step("customer_lines", lambda: normalize.customer_lines(accepted, table("country")),
-         f"{out_dir}/_work/customer_lines", count=False)
-    step("customer", lambda: spark.read.parquet(f"{out_dir}/_work/customer_lines")
-         .select(*normalize.CUSTOMER_COLUMNS), f"{out_dir}/customer")
-    step("product_category", lambda: normalize.build_product_category(bought), f"{out_dir}/product_category")
-    step("product", lambda: normalize.build_product(bought, table("product_category")), f"{out_dir}/product")
-    step("order_detail", lambda: normalize.build_order_detail(
-        bought, spark.read.parquet(f"{out_dir}/_work/customer_lines"), table("product")),
-        f"{out_dir}/order_detail")
-    if "audit" not in done:
-        bad = quality.integrity_audit(load_built_store(spark, out_dir)).where(F.col("violations") > 0).collect()
-        if bad:
-            raise RuntimeError(f"integrity audit failed on the built tables: {bad}")
-        _record_step(spark, out_dir, "audit", fingerprint, 0)
-    rows = [(name, int(counts[name])) for name in LOAD_OUTPUTS]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
-
-
-def load_built_store(spark: SparkSession, out_dir: str) -> Store:
-    """The store formed by the six tables a full load wrote to ``out_dir``."""
+    step("rejected_lines", lambda: feedplan.rejected_lines(parsed))
+    step("region", lambda: normalize.build_region(accepted))
+    step("country", lambda: normalize.build_country(accepted, table("region")))
+    step("customer_lines", lambda: normalize.customer_lines(accepted, table("country")), f"{folder}/_work/customer_lines")
+    step("customer", lambda: table("_work/customer_lines").select(*normalize.CUSTOMER_COLUMNS))
+    step("product_category", lambda: normalize.build_product_category(bought))
+    step("product", lambda: normalize.build_product(bought, table("product_category")))
+    step("order_detail", lambda: normalize.build_order_detail(bought, table("_work/customer_lines"), table("product")))
+    bad = quality.integrity_audit(_built_store(spark, folder)).where(F.col("violations") > 0).collect()
+    if bad:
+        raise RuntimeError(f"integrity audit failed on the built tables: {bad}")
+    _record(spark, f"{out_dir}/_runs", RUN_SCHEMA, time.time_ns(), run, content, True)
+    return spark.createDataFrame([(name, int(done[name])) for name in LOAD_OUTPUTS], "table_name string, rows bigint")
+
+
+def _built_store(spark: SparkSession, folder: str) -> Store:
     return Store(**{
-        store_name: read_back(spark, f"{out_dir}/{built}").select(
+        store_name: read_back(spark, f"{folder}/{built}").select(
             *[F.col(f.name).cast(f.dataType) for f in STORE_TABLES[store_name][0]])
         for built, store_name in BUILT_TABLES.items()
     })
 
 
+def load_built_store(spark: SparkSession, out_dir: str) -> Store:
+    """The store formed by the six tables of the latest finished load into ``out_dir``."""
+    finished = [r for r in _records(spark, f"{out_dir}/_runs", RUN_SCHEMA) if r["finished"]]
+    if not finished:
+        raise FileNotFoundError(f"no finished load in {out_dir}")
+    return _built_store(spark, f"{out_dir}/{max(finished, key=lambda r: r['seq'])['run']}")
+
+
 # Report suite ------------------------------------------------------------------------
 
 def report_frames(store: Store, name: str) -> dict[str, DataFrame]:
@@ -200,44 +197,28 @@ def run_feed_to_reports(spark: SparkSession, feed: DataFrame, out_dir: str, name
 
 # Incremental merge -----------------------------------------------------------------
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("version", T.StringType()),
-])
+# Each commit lists the folders that together make up each table.
+COMMIT_SCHEMA = "seq bigint, tables map<string, array<string>>"
+LOADED_LINES = "_loaded_lines"
 
 
-def current_version(spark: SparkSession, store_dir: str) -> str | None:
-    """Folder of the latest published version of a versioned store, if any."""
-    try:
-        row = spark.read.schema(COMMIT_SCHEMA).json(f"{store_dir}/_commits") \
-            .orderBy(F.desc("seq"), F.desc("version")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return None if row is None else f"{store_dir}/{row['version']}"
+def _folders(spark: SparkSession, store_dir: str) -> dict[str, list[str]]:
+    """The folders of each table at the latest commit; of a plain store, its tables."""
+    last = max(_records(spark, f"{store_dir}/_commits", COMMIT_SCHEMA), key=lambda r: r["seq"], default=None)
+    return dict(last["tables"]) if last else {name: [table_path(store_dir, name)] for name in STORE_TABLES}
 
 
 def open_store(spark: SparkSession, store_dir: str) -> tuple[Store, DataFrame | None]:
-    """The store at ``store_dir`` (its latest version if versioned) and its loaded-file list."""
-    version = current_version(spark, store_dir)
-    folder = version or store_dir
-    store = load_store(spark, folder)
-    loaded = spark.read.parquet(f"{folder}/_loaded_files") if version else None
-    return store, loaded
-
-
-def _publish(spark: SparkSession, store_dir: str, version: str) -> None:
-    seq = time.time_ns()
-    spark.createDataFrame([(seq, version)], COMMIT_SCHEMA).coalesce(1) \
-        .write.mode("append").json(f"{store_dir}/_commits")
+    """The store at ``store_dir`` and the feed lines merged into it, if it records them."""
+    folders = _folders(spark, store_dir)
+    store = Store(**{name: read_parts(spark, folders[name], name) for name in STORE_TABLES})
+    return store, spark.read.parquet(*folders[LOADED_LINES]) if LOADED_LINES in folders else None
 
 
 def _new_ids(new_rows: DataFrame, order_by: list, id_col: str, existing: DataFrame) -> DataFrame:
     """Dense ids for ``new_rows`` starting above the highest id in ``existing``."""
     top = existing.agg(F.max(id_col)).first()[0] or 0
-    ided = assign_dense_ids(new_rows, order_by, id_col)
-    return ided.withColumn(id_col, F.col(id_col) + F.lit(top))
+    return assign_dense_ids(new_rows, order_by, id_col).withColumn(id_col, F.col(id_col) + F.lit(top))
 
 
 def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, out_dir: str) -> DataFrame:
@@ -247,29 +228,36 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     feed takes the description of its last purchase.  New regions,
     countries, categories and product triples are added by exact name; every
     accepted line adds a customer and every purchase an order line, resolved
-    against the merged tables.  Feed files already merged are skipped, so a
-    repeated batch adds nothing.  Rejected lines are quarantined with the
-    new version.
+    against the merged tables.  Lines merged before are skipped, so a repeated
+    batch adds nothing and a file that goes on later loses nothing.  Rejected
+    lines are quarantined with the batch.  Only new rows are written, and the
+    small category table.
     """
+    folders = _folders(spark, store_dir)
     base, loaded = open_store(spark, store_dir)
-    files = feed.select("feed_file").distinct()
     if loaded is not None:
-        feed = feed.join(loaded, "feed_file", "left_anti")
-        files = files.join(loaded, "feed_file", "left_anti")
+        known = loaded.join(feed.select("feed_file").distinct(), "feed_file", "left_semi")
+        feed = feed.join(known, ["feed_file", "line_no"], "left_anti")
     parsed, accepted, bought = normalize.prepare_feed(feed)
+    batch = f"{out_dir}/batch-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    added: dict[str, int] = {}
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's new rows; return them as written."""
+        path = f"{batch}/{name}"
+        added[name] = write_table(rows, path)
+        if added[name]:
+            folders[name] = [*folders.get(name, []), path]
+        return spark.read.schema(rows.schema).parquet(path)
 
-    # Regions and countries.
     new_regions = accepted.select("region").distinct().join(base.region_dim, "region", "left_anti")
-    regions = base.region_dim.unionByName(_new_ids(new_regions, ["region"], "region_id", base.region_dim)
-                                          .select("region_id", "region")).checkpoint(eager=True)
-    region_ids = key_map(regions, "region", "region_id")
+    regions = base.region_dim.unionByName(add("region_dim", _new_ids(new_regions, ["region"], "region_id", base.region_dim)
+                                              .select("region_id", "region")))
     first_region = accepted.groupBy("country").agg(F.min_by("region", F.struct("feed_file", "line_no")).alias("region"))
     new_countries = first_region.join(base.country_dim.select("country"), "country", "left_anti") \
-        .join(region_ids, "region").select("country", "region_id")
-    countries = base.country_dim.unionByName(
-        _new_ids(new_countries, ["country"], "country_id", base.country_dim).select("country_id", "country", "region_id")
-    ).checkpoint(eager=True)
-    country_ids = key_map(countries, "country", "country_id")
+        .join(key_map(regions, "region", "region_id"), "region").select("country", "region_id")
+    countries = base.country_dim.unionByName(add("country_dim", _new_ids(
+        new_countries, ["country"], "country_id", base.country_dim).select("country_id", "country", "region_id")))
 
     # Categories: new ones added, present ones take the feed's last description.
     last_desc = bought.groupBy("category").agg(
@@ -278,52 +266,33 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
         "category_id", "category", F.coalesce("_desc", "category_description").alias("category_description"))
     new_cats = last_desc.join(base.category_dim.select("category"), "category", "left_anti") \
         .select("category", F.col("_desc").alias("category_description"))
-    categories = updated.unionByName(
+    categories_before = base.category_dim.count()
+    folders["category_dim"] = []
+    categories = add("category_dim", updated.unionByName(
         _new_ids(new_cats, ["category"], "category_id", base.category_dim)
-        .select("category_id", "category", "category_description")).checkpoint(eager=True)
-    category_ids = key_map(categories, "category", "category_id")
-
-    # Products: new (name, price, category id) triples.
-    triples = bought.select("product_name", "price", "category").distinct() \
-        .join(category_ids, "category").select("product_name", "price", "category_id")
-    known = base.product_dim.select("product_name", F.col("unit_price").cast("decimal(18,6)").alias("price"),
-                                    "category_id")
-    new_products = triples.join(known, ["product_name", "price", "category_id"], "left_anti")
-    products = base.product_dim.unionByName(
-        _new_ids(new_products, ["product_name", "price", "category_id"], "product_id", base.product_dim)
-        .select("product_id", "product_name", F.col("price").cast("double").alias("unit_price"), "category_id")
-    ).checkpoint(eager=True)
-
-    # Customers: one per accepted line.
-    split = normalize.customer_lines(accepted, country_ids)
+        .select("category_id", "category", "category_description")))
+    added["category_dim"] -= categories_before
+
+    triples = bought.select("product_name", "unit_price", "category").distinct() \
+        .join(key_map(categories, "category", "category_id"), "category").select("product_name", "unit_price", "category_id")
+    triple = ["product_name", "unit_price", "category_id"]
+    new_products = triples.join(base.product_dim.select(*triple), triple, "left_anti")
+    products = base.product_dim.unionByName(add("product_dim", _new_ids(
+        new_products, triple, "product_id", base.product_dim).select("product_id", *triple)))
+
+    # Every accepted line adds a customer with an id above all earlier ones, so
+    # the highest id of a line's name is always one of these.
     top_customer = base.customer_dim.agg(F.max("customer_id")).first()[0] or 0
-    new_customers = split.withColumn("customer_id", F.col("customer_id") + F.lit(top_customer)).checkpoint(eager=True)
-    customers = base.customer_dim.unionByName(new_customers.select(*normalize.CUSTOMER_COLUMNS))
-
-    # Order lines, resolved against the merged customers and products.
-    owners = key_map(customers, full_name("first_name", "last_name"), "customer_id", "name")
-    product_ids = key_map(products, "product_name", "product_id")
-    resolved = bought.select("feed_file", "line_no", "pos", "name", "product_name", "order_date", "quantity") \
-        .join(owners, "name").join(product_ids, "product_name")
-    new_orders = _new_ids(resolved.drop("name"), ["customer_id", "feed_file", "line_no", "pos"], "order_id",
-                          base.order_detail).select("order_id", "customer_id", "product_id", "order_date", "quantity")
-    orders = base.order_detail.unionByName(new_orders)
-
-    merged = Store(region_dim=regions, country_dim=countries, customer_dim=customers,
-                   category_dim=categories, product_dim=products, order_detail=orders)
-    version = f"version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    folder = f"{out_dir}/{version}"
-    for name, df in merged.tables().items():
-        write_table(df, f"{folder}/{name}.parquet")
-    all_files = files if loaded is None else loaded.unionByName(files)
-    write_table(all_files.distinct(), f"{folder}/_loaded_files")
-    write_table(feedplan.rejected_lines(parsed), f"{folder}/_rejected_lines")
-    _publish(spark, out_dir, version)
-
-    after = load_store(spark, folder)
-    rows = []
-    for name in STORE_TABLES:
-        before = getattr(base, name).count()
-        total = getattr(after, name).count()
-        rows.append((name, before, total - before, total))
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+    split = normalize.customer_lines(accepted, key_map(countries, "country", "country_id"))
+    new_customers = split.withColumn("customer_id", F.col("customer_id") + F.lit(top_customer))
+    add("customer_dim", new_customers.select(*normalize.CUSTOMER_COLUMNS))
+    top_order = base.order_detail.agg(F.max("order_id")).first()[0] or 0
+    add("order_detail", normalize.build_order_detail(bought, new_customers, products)
+        .withColumn("order_id", F.col("order_id") + F.lit(top_order)))
+
+    add(LOADED_LINES, parsed.select("feed_file", "line_no"))
+    write_table(feedplan.rejected_lines(parsed), f"{batch}/_rejected_lines")
+    before = {name: df.count() for name, df in base.tables().items()}
+    _record(spark, f"{out_dir}/_commits", COMMIT_SCHEMA, time.time_ns(), folders)
+    return spark.createDataFrame([(name, before[name], added[name], before[name] + added[name]) for name in STORE_TABLES],
+                                 "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")

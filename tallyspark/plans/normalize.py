@@ -63,12 +63,11 @@ def build_product_category(purchases: DataFrame) -> DataFrame:
 
 def build_product(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct (name, price, category id) triples; ids by name, price, category id."""
-    triples = purchases.select("product_name", "price", "category").distinct()
+    triples = purchases.select("product_name", "unit_price", "category").distinct()
     keyed = triples.join(categories.select("category", "category_id"), "category") \
-        .select("product_name", "price", "category_id")
-    ided = assign_dense_ids(keyed, ["product_name", "price", "category_id"], "product_id")
-    return ided.select("product_id", "product_name", F.col("price").cast("double").alias("unit_price"),
-                       "category_id")
+        .select("product_name", "unit_price", "category_id")
+    ided = assign_dense_ids(keyed, ["product_name", "unit_price", "category_id"], "product_id")
+    return ided.select("product_id", "product_name", "unit_price", "category_id")
 
 
 def build_order_detail(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.dates import utc_date
 from tallyspark.functions.text import (
     DOUBLE_WHITE_SPACE, OUTER_WHITE_SPACE, full_name, is_nfc, match_key)
 from tallyspark.model import FEED_TEXT_FIELDS, FOREIGN_KEYS, STORE_TABLES, Store
@@ -36,12 +37,12 @@ def country_region_conflicts(accepted: DataFrame) -> DataFrame:
 def product_price_conflicts(purchases: DataFrame) -> DataFrame:
     """Product names sold at several prices or under several categories."""
     per = purchases.groupBy("product_name").agg(
-        F.array_sort(F.collect_set("price")).alias("_prices"),
+        F.array_sort(F.collect_set("unit_price")).alias("_prices"),
         F.array_sort(F.collect_set("category")).alias("categories"),
-        F.count(F.lit(1)).alias("purchases"), F.max("price").alias("_kept"))
+        F.count(F.lit(1)).alias("purchases"), F.max("unit_price").alias("_kept"))
     return per.where((F.size("_prices") >= 2) | (F.size("categories") >= 2)).select(
-        "product_name", F.transform("_prices", lambda p: p.cast("double")).alias("prices"),
-        "categories", "purchases", F.col("_kept").cast("double").alias("kept_price"),
+        "product_name", F.col("_prices").alias("prices"),
+        "categories", "purchases", F.col("_kept").alias("kept_price"),
     ).orderBy("product_name")
 
 
@@ -55,7 +56,7 @@ def category_description_conflicts(purchases: DataFrame) -> DataFrame:
 
 def late_feed_purchases(purchases_with_arrival: DataFrame, days: int = 7) -> DataFrame:
     """Purchases that arrived more than ``days`` days after their order date."""
-    p = purchases_with_arrival.withColumn("received_date", F.to_date("received_at"))
+    p = purchases_with_arrival.withColumn("received_date", utc_date("received_at"))
     p = p.withColumn("days_late", F.datediff("received_date", "order_date").cast("long"))
     return p.where(F.col("days_late") > days).select(
         "feed_file", "line_no", "pos", "order_date", "received_date", "days_late")

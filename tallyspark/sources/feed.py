@@ -39,12 +39,14 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     each split's lines are counted (a small table, one row per split), the
     counts of earlier splits of the same file give the split's first line
     number, and the position within the split follows the scan order.  ``received_at`` is the file's
-    modification time.
+    modification time.  A file delivered again in another folder keeps its name
+    as ``feed_file`` and its own line numbers, so its lines count as copies.
     """
     raw = (
         spark.read.option("lineSep", "\n").text(path)
         .select(
             F.col("_metadata.file_name").alias("feed_file"),
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value"),
@@ -56,18 +58,18 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
         # lazy so both passes always run under the same settings.
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    blocks = raw.select("feed_file", "_block", "_row").groupBy("feed_file", "_block").agg(
+    blocks = raw.select("_path", "_block", "_row").groupBy("_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
     # One row per file split; a file's window holds its splits only.
     blocks = blocks.withColumn(
         "_first_line",
         F.coalesce(
-            F.sum("_lines").over(Window.partitionBy("feed_file").orderBy("_block")
+            F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")
                                  .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)),
     )
-    numbered = raw.join(blocks.select("feed_file", "_block", "_first_row", "_first_line"),
-                        ["feed_file", "_block"])
+    numbered = raw.join(blocks.select("_path", "_block", "_first_row", "_first_line"),
+                        ["_path", "_block"])
     parts = F.split(F.col("value"), "\t", -1)
     return numbered.select(
         "feed_file",

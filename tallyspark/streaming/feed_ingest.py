@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions import money
+from tallyspark.functions.dates import utc_date, utc_hour
 from tallyspark.model import FEED_SCHEMA
 from tallyspark.plans import feed as feedplan
 
@@ -67,7 +68,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     raw = batch.persist()
     try:
-        _write(raw.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
+        _write(raw.groupBy(utc_hour("received_at").alias("hour_start"))
                .agg(F.count(F.lit(1)).alias("raw_rows")), out_dir, "intake_raw", batch_id)
 
         scanned = feedplan.feed_scan(raw)
@@ -100,8 +101,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def _write_increments(spark: SparkSession, lines: DataFrame, bought: DataFrame, out_dir: str, batch_id: int) -> None:
-    amount = money.amount("price", "quantity")
-    received = F.to_date("received_at")
+    amount = money.amount("unit_price", "quantity")
+    received = utc_date("received_at")
     late_days = F.datediff(received, "order_date")
     increments = {
         "region_revenue": bought.groupBy("region", "order_date").agg(
@@ -177,7 +178,7 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 def intake_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:
     """Raw rows, new data lines, rejected lines and purchases per arrival hour."""
     raw = _table(spark, out_dir, "intake_raw").groupBy("hour_start").agg(F.sum("raw_rows").alias("raw_rows"))
-    lines = _table(spark, out_dir, "lines").groupBy(F.date_trunc("hour", "received_at").alias("hour_start")).agg(
+    lines = _table(spark, out_dir, "lines").groupBy(utc_hour("received_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if("rejected").alias("rejected"),
         F.sum("purchases").alias("purchases"))
     zero = F.lit(0).cast("long")

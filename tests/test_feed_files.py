@@ -46,3 +46,15 @@ def test_tsv_files_read_by_position_with_line_numbers(spark):
     assert scanned[("orders_b.tsv", 1)]["order_dates"] == "20230105"
     lines = feedplan.feed_lines(feed)
     assert lines.count() == 399 * 2 + 1
+
+
+def test_a_file_delivered_twice_in_other_folders_counts_once(spark):
+    folder = tempfile.mkdtemp(prefix="feed-twice-")
+    # Made-up feed lines.
+    line = "Ann Lee\t1 Elm St\tLyon\tFrance\tEurope\tTea;Bread\tDrinks;Bakery\tPoured;Baked\t{};1.25\t1;2\t20230101;20230102"
+    for day in ("monday", "tuesday"):
+        os.mkdir(os.path.join(folder, day))
+        _write(os.path.join(folder, day), "orders.tsv", ["\t".join(FEED_HEADER), line.format("0.1234567"), line.format("1234567890123")])
+    rows = feedplan.feed_lines(read_feed_files(spark, f"{folder}/*/*.tsv")).collect()
+    assert len(rows) == 4
+    assert {r["unit_price"] for r in rows} == {0.1234567, 1234567890123.0, 1.25}

@@ -85,3 +85,33 @@ def test_feed_to_reports_runs_reports_on_built_tables(spark, sf_small):
     assert got["customer_totals"] == reports.customer_totals(built).count()
     assert got["max_days_without_order"] == reports.max_days_without_order(built).count()
     assert got["customer_total"] == 1
+
+
+def test_loads_of_other_feeds_replace_each_other(spark, sf_small):
+    """A, then B, then A again: each load leaves its own feed's tables, also if a load in between was killed."""
+    whole = jobs._feed(spark, sf_small)
+    part = whole.where(F.length("name") % 2 == 0)
+    out = scratch_path(spark, "test-feeds")
+    first = sorted(loads.run_full_load(spark, whole, out).collect())
+    assert sorted(loads.run_full_load(spark, part, out).collect()) != first
+    smaller = loads.load_built_store(spark, out).customer_dim.count()
+    with pytest.raises(loads.LoadInterrupted):
+        loads.run_full_load(spark, whole, out, stop_after="product")
+    assert loads.load_built_store(spark, out).customer_dim.count() == smaller
+    assert sorted(loads.run_full_load(spark, whole, out).collect()) == first
+    assert loads.load_built_store(spark, out).customer_dim.count() == dict(first)["customer"]
+
+
+def test_a_file_that_goes_on_later_is_merged_in_full(spark, sf_small):
+    feed = jobs._feed(spark, sf_small)
+    early = feed.where("line_no % 2 = 0")
+    out = scratch_path(spark, "test-later")
+    first = {r["table_name"]: r for r in loads.run_incremental_load(spark, early, sf_small, out).collect()}
+    rest = {r["table_name"]: r for r in loads.run_incremental_load(spark, feed, out, out).collect()}
+    lines = jobs.feed_lines(spark, sf_small).count()
+    assert 0 < first["order_detail"]["rows_added"] < lines
+    assert first["order_detail"]["rows_added"] + rest["order_detail"]["rows_added"] == lines
+    merged, _ = loads.open_store(spark, out)
+    assert merged.order_detail.count() == rest["order_detail"]["rows_after"]
+    files = {f.rsplit("/", 2)[-2] for f in merged.order_detail.inputFiles()}
+    assert "order_detail" in files and any(f.startswith(sf_small) or sf_small in f for f in merged.order_detail.inputFiles())
