@@ -204,6 +204,12 @@ def late_feed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_feed_purchases(bought)
 
 
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = feedplan.parse_lines(feedplan.feed_scan(_feed(spark, tables_dir)))
+    bought = feedplan.purchases(feedplan.accepted_lines(parsed), keep=("received_at",))
+    return quality.price_change_history(bought)
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_profile(_feed(spark, tables_dir))
 

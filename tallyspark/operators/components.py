@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str, key: str, label: str = "component",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, key: str, label: str = "component") -> DataFrame:
     """Component label (smallest node id) for every node of ``edges(node, key)``.
 
     Nodes are numeric ids; every node must appear in ``edges`` (give an
@@ -24,7 +23,7 @@ def connected_components(edges: DataFrame, node: str, key: str, label: str = "co
     """
     edges = edges.select(node, key).distinct().checkpoint(eager=True)
     labels = edges.select(node).distinct().withColumn(label, F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min(label).alias("_k"))
         new = edges.join(key_label, key).groupBy(node).agg(F.min("_k").alias("_n"))
         nxt = labels.join(new, node).select(node, F.least(label, "_n").alias(label)).checkpoint(eager=True)
@@ -33,4 +32,3 @@ def connected_components(edges: DataFrame, node: str, key: str, label: str = "co
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

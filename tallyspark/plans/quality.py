@@ -62,6 +62,13 @@ def late_feed_purchases(purchases_with_arrival: DataFrame, days: int = 7) -> Dat
         "feed_file", "line_no", "pos", "order_date", "received_date", "days_late")
 
 
+def price_change_history(purchases_with_arrival: DataFrame) -> DataFrame:
+    """Each price a product name carried, with its first and last arrival."""
+    return purchases_with_arrival.groupBy("product_name", "unit_price").agg(
+        F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival"),
+        F.count(F.lit(1)).alias("purchases"))
+
+
 def column_profile(feed: DataFrame) -> DataFrame:
     """Rows, nulls, empties, distinct values and lengths of every raw text column.
 

@@ -37,9 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages and stage their outputs there, so the folder must
     be on storage every executor can reach.  It comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); a
-    session without one gets ``_checkpoints`` under its warehouse folder,
-    which is shared storage on a cluster.
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Only a
+    session on one machine may go without: it gets ``_checkpoints`` under its
+    warehouse folder.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)

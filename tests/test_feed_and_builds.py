@@ -152,3 +152,11 @@ def test_quarter_ranks_are_gapped_and_keep_ties(spark):
     built = normalize.normalize(_feed(spark, rows)).store
     ranked = reports.top_customers_per_quarter(built).collect()
     assert sorted(r["CustomerRank"] for r in ranked) == [1, 2, 2, 4, 5, 5]
+
+
+def test_price_history_keeps_each_price_once(spark, sf_small):
+    rows = {(r["product_name"], r["unit_price"]): r for r in jobs.price_change_history(spark, sf_small).collect()}
+    bought = jobs.feed_lines(spark, sf_small).collect()
+    assert set(rows) == {(b["product_name"], b["unit_price"]) for b in bought}
+    assert sum(r["purchases"] for r in rows.values()) == len(bought)
+    assert all(r["first_arrival"] <= r["last_arrival"] for r in rows.values())
