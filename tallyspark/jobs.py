@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import customers, explore, keymaps, loads, normalize, quality, reports, sales
+from tallyspark.plans import (
+    cleaning, customers, explore, keymaps, loads, marketing, normalize, quality, reports, sales)
 from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
 from tallyspark.sources.store import read_back, write_table
@@ -210,6 +211,16 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_change_history(bought)
 
 
+def load_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.load_revenue_reconciliation(feedplan.feed_lines(_feed(spark, tables_dir)))
+
+
+def recovered_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases saved from rejected lines; those that stay lost go to their own table."""
+    parsed, _, _ = normalize.prepare_feed(_feed(spark, tables_dir))
+    return cleaning.recovered_purchases(parsed, scratch_path(spark, "lost_purchases"))
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_profile(_feed(spark, tables_dir))
 
@@ -238,6 +249,22 @@ def non_normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.non_normalized_names(load_store(spark, tables_dir).customer_dim)
 
 
+def clean_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_store(load_store(spark, tables_dir), scratch_path(spark, "clean_store"))
+
+
+# Marketing ------------------------------------------------------------------------
+
+customer_churn_risk = _store_job(marketing.customer_churn_risk)
+demographic_segments = _store_job(marketing.demographic_segments)
+product_recommendations = _store_job(marketing.product_recommendations)
+
+
+def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shops = [spark.read.parquet(table_path(tables_dir, name)) for name in ("order_store", "store_footfall")]
+    return marketing.store_performance(load_store(spark, tables_dir), *shops)
+
+
 # Exploration ----------------------------------------------------------------------
 
 approx_distinct_customers = _store_job(explore.approx_distinct_customers)

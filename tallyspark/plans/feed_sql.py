@@ -249,3 +249,17 @@ UNION ALL SELECT 'rejected_lines', count(*) FROM faults
 """
 
 BY_JOB.update({"full_load": FULL_LOAD, "restart_load": FULL_LOAD})
+
+LOAD_REVENUE_RECONCILIATION = f"""
+WITH l AS ({FEED_LINES}), k AS (
+  SELECT *, max(unit_price) OVER (PARTITION BY product_name) AS kept FROM l
+), a AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, unit_price <> kept AS repriced,
+         CAST(unit_price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(20,0)) AS paid,
+         CAST(kept AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(20,0)) AS booked FROM k
+)
+SELECT month, count(*) AS purchases, count_if(repriced) AS repriced, CAST(round(sum(paid), 2) AS DOUBLE) AS paid,
+       CAST(round(sum(booked), 2) AS DOUBLE) AS booked, CAST(round(sum(booked) - sum(paid), 2) AS DOUBLE) AS difference
+FROM a GROUP BY month
+"""
+BY_JOB["load_revenue_reconciliation"] = LOAD_REVENUE_RECONCILIATION

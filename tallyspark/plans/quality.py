@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import utc_date
+from tallyspark.functions import money
+from tallyspark.functions.dates import month_start, utc_date
 from tallyspark.functions.text import (
     DOUBLE_WHITE_SPACE, OUTER_WHITE_SPACE, full_name, is_nfc, match_key)
 from tallyspark.model import FEED_TEXT_FIELDS, FOREIGN_KEYS, STORE_TABLES, Store
@@ -69,6 +70,23 @@ def price_change_history(purchases_with_arrival: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"))
 
 
+def load_revenue_reconciliation(purchases: DataFrame) -> DataFrame:
+    """Revenue by the prices customers paid against revenue as the store books it, per month.
+
+    The store keeps one price per product name, the highest.  Purchases are
+    summed per name, price and month first, which leaves few rows per name.
+    """
+    per = purchases.groupBy("product_name", "unit_price", month_start("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n"))
+    per = per.withColumn("_kept", F.max("unit_price").over(Window.partitionBy("product_name")))
+    paid, booked = F.sum(money.amount("unit_price", "units")), F.sum(money.amount("_kept", "units"))
+    return per.groupBy("month").agg(
+        F.sum("n").alias("purchases"),
+        F.sum(F.when(F.col("unit_price") != F.col("_kept"), F.col("n")).otherwise(0)).alias("repriced"),
+        money.rounded(paid, 2).alias("paid"), money.rounded(booked, 2).alias("booked"),
+        money.rounded(booked - paid, 2).alias("difference"))
+
+
 def column_profile(feed: DataFrame) -> DataFrame:
     """Rows, nulls, empties, distinct values and lengths of every raw text column.
 
@@ -113,23 +131,24 @@ def feed_file_summary(feed: DataFrame) -> DataFrame:
 def duplicate_order_lines(store: Store) -> DataFrame:
     """(customer, product, date, quantity) held by several order lines."""
     keys = ["customer_id", "product_id", "order_date", "quantity"]
-    counts = store.order_detail.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    dupes = counts.where(F.col("copies") >= 2)
-    # Only repeated keys collect their ids; each list is as long as its copies.
-    ids = store.order_detail.join(dupes.select(*keys), keys, "left_semi") \
-        .groupBy(*keys).agg(F.array_sort(F.collect_list("order_id")).alias("order_ids"))
-    return dupes.join(ids, keys).select(*keys, "copies", "order_ids").orderBy(*keys)
+    per = store.order_detail.groupBy(*keys).agg(F.collect_list("order_id").alias("_ids"))
+    return per.where(F.size("_ids") >= 2).select(
+        *keys, F.size("_ids").cast("long").alias("copies"), F.array_sort("_ids").alias("order_ids")).orderBy(*keys)
 
 
-def orphan_order_lines(store: Store) -> DataFrame:
-    """Order lines whose customer or product does not exist, with what is missing."""
+def with_missing(store: Store) -> DataFrame:
+    """Order lines with what they lack: ``missing`` is customer, product, both or null."""
     known_c = store.customer_dim.select("customer_id").distinct().withColumn("_c", F.lit(True))
     known_p = store.product_dim.select("product_id").distinct().withColumn("_p", F.lit(True))
     j = store.order_detail.join(known_p, "product_id", "left").join(known_c, "customer_id", "left")
     missing = F.when(F.col("_c").isNull() & F.col("_p").isNull(), "both") \
         .when(F.col("_c").isNull(), "customer").when(F.col("_p").isNull(), "product")
-    return j.withColumn("missing", missing).where(F.col("missing").isNotNull()).select(
-        "order_id", "customer_id", "product_id", "order_date", "quantity", "missing")
+    return j.select("order_id", "customer_id", "product_id", "order_date", "quantity", missing.alias("missing"))
+
+
+def orphan_order_lines(store: Store) -> DataFrame:
+    """Order lines whose customer or product does not exist, with what is missing."""
+    return with_missing(store).where(F.col("missing").isNotNull())
 
 
 def namesake_customers(customer_dim: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["order_feed", "order_detail", "customer_dim", "product_dim", "category_dim",
-          "country_dim", "region_dim"]
+          "country_dim", "region_dim", "order_store", "store_footfall"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
