@@ -33,8 +33,10 @@ WORDS = 5
 SIMILAR = 80        # per cent
 ORDERS = 20
 FIRST_ORDERS = 3
-BRANCH_GRAMS = 4_000_000  # n-grams a task holds at once: 32 MB, and as much again for its tree
+BRANCH_GRAMS = 4_000_000  # n-grams a task holds at once: 32 MB, and several times that to look them up
 DEPTHS = 4          # how often a full branch can be split
+TREE_GRAMS = 4_000_000  # n-grams looked up at once: several sets go through a small tree together
+RUN = 64            # n-grams of a node at most: after each, a subtree can be left
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(1, 2**63, ORDERS * 2 ** DEPTHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,77 +84,113 @@ def _signatures(words: int):
 
 
 class PrefixTree:
-    """Sets under one global order, compressed to one node per run of shared n-grams."""
+    """Distinct sets under one global order, one node per run of n-grams that the same sets share.
 
-    __slots__ = ("grams", "children", "depth", "fewest", "most", "member", "one")
+    The sets lie sorted, so those below a node are neighbours, and a node's
+    n-grams are read from the first of them.  Nodes are numbered level by
+    level: the children of one node follow each other.
+    """
 
-    def __init__(self, grams: np.ndarray, depth: int, size: int, member: int | None, one: int):
-        self.grams, self.children, self.depth = grams, {}, depth  # depth: n-grams up to the node's end
-        self.fewest = self.most = size
-        self.member, self.one = member, one  # one: a member if all below are linked, else -1
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.at = np.cumsum(self.sizes) - self.sizes
+        vocabulary, grams = np.unique(np.concatenate(sets), return_inverse=True)
+        self.grams, self.n_grams = grams.astype(np.int64), len(vocabulary)
+        common = np.zeros(len(sets), np.int64)  # n-grams a set shares with the one before
+        for i in range(1, len(sets)):
+            n = min(len(sets[i - 1]), len(sets[i]))
+            apart = sets[i - 1][:n] != sets[i][:n]
+            common[i] = apart.argmax() if apart.any() else n
+        tops = [*np.flatnonzero(common == 0).tolist(), len(sets)]
+        nodes = [(first, last, 0) for first, last in zip(tops, tops[1:])]
+        ends, children, members = [], [], []
+        for first, last, begin in nodes:  # grows while it is read
+            end = min(begin + RUN, int(common[first + 1:last].min() if last - first > 1 else self.sizes[first]))
+            cuts = [first, *(np.flatnonzero(common[first + 1:last] == end) + first + 1).tolist(), last]
+            whole = int(self.sizes[first] == end)  # the first set ends here
+            ends.append(end)
+            members.append(first if whole else -1)
+            children.append((len(nodes), len(cuts) - 1 - whole))
+            nodes.extend((a, b, end) for a, b in zip(cuts[whole:], cuts[whole + 1:]))
+        self.first, self.last, self.begin = np.array(nodes).T
+        self.end, self.member, (self.child, self.n_children) = np.array(ends), np.array(members), np.array(children).T
+        self.n_tops = len(tops) - 1
+        below = np.stack([self.first, self.last], axis=1).ravel()
+        self.fewest = self._below(np.minimum, self.sizes, below)
+        self.most = self._below(np.maximum, self.sizes, below)
+        self.mark_linked(np.arange(len(sets)))
 
     @staticmethod
-    def empty() -> PrefixTree:
-        tree = PrefixTree(np.zeros(0, np.uint64), 0, 0, None, -2)
-        tree.fewest = 2**62
-        return tree
-
-    def add(self, held: np.ndarray, member: int, find) -> None:
-        node, at = self, 0
-        while True:
-            node.fewest, node.most = min(node.fewest, len(held)), max(node.most, len(held))
-            if node.one != -1:
-                node.one = member if node.one == -2 or find(node.one) == find(member) else -1
-            if at == len(held):
-                node.member = member
-                return
-            child = node.children.get(held[at])
-            if child is None:
-                node.children[held[at]] = PrefixTree(held[at:], len(held), len(held), member, member)
-                return
-            n = min(len(child.grams), len(held) - at)
-            apart = np.flatnonzero(child.grams[:n] != held[at:at + n])
-            same = int(apart[0]) if len(apart) else n
-            if same < len(child.grams):  # split the node where the two sets part
-                upper = PrefixTree(child.grams[:same], child.depth - len(child.grams) + same, child.fewest, None, child.one)
-                upper.most = child.most
-                child.grams = child.grams[same:]
-                upper.children[child.grams[0]] = child
-                node.children[held[at]] = child = upper
-            node, at = child, at + same
-
-    def similar(self, held: np.ndarray, me: int, find, per_cent: int) -> Iterator[int]:
-        """Members similar to ``held`` that are not linked with ``me`` yet."""
-        size, stack = len(held), [(child, 0) for child in self.children.values()]
-        while stack:
-            node, overlap = stack.pop()
-            if node.one >= 0 and find(node.one) == find(me):
-                continue
-            at = np.searchsorted(held, node.grams)
-            overlap += int((held[np.minimum(at, size - 1)] == node.grams).sum())
-            left = min(node.most - node.depth, size - int(at[-1]))
-            if (100 + per_cent) * (overlap + left) < per_cent * (size + node.fewest):
-                continue
-            if node.member is not None and 100 * overlap >= per_cent * (size + node.depth - overlap):
-                yield node.member
-            stack.extend((child, overlap) for child in node.children.values())
+    def _below(best, values: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return best.reduceat(np.append(values, values[-1]), below)[::2]
+
+    def mark_linked(self, component: np.ndarray) -> None:
+        """Note each set's component; subtrees of one component are left out for its sets."""
+        below = np.stack([self.first, self.last], axis=1).ravel()
+        low = self._below(np.minimum, component, below)
+        self.component, self.one = component, np.where(low == self._below(np.maximum, component, below), low, -1)
+
+    def similar(self, sets: np.ndarray, per_cent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of one of ``sets`` (neighbours) and a later, similar set, if not known to be linked."""
+        size, width = self.sizes[sets], self.n_grams
+        mine = self.grams[self.at[sets[0]]:self.at[sets[-1]] + size[-1]] + np.repeat(np.arange(len(sets)) * width, size)
+        start = np.cumsum(size) - size
+        held = np.zeros(len(sets) * width, bool)
+        held[mine] = True
+        who, node = np.repeat(np.arange(len(sets)), self.n_tops), np.tile(np.arange(self.n_tops), len(sets))
+        overlap = passed = np.zeros(len(node), np.int64)
+        found = [(who[:0], who[:0])]
+        while len(node):
+            left = np.minimum(self.most[node] - self.begin[node], size[who] - passed)
+            stay = ((100 + per_cent) * (overlap + left) >= per_cent * (size[who] + self.fewest[node])) \
+                & (self.last[node] > sets[who] + 1) & (self.one[node] != self.component[sets[who]])
+            who, node, overlap = who[stay], node[stay], overlap[stay]
+            if not len(node):
+                break
+            begin, end, at = self.begin[node], self.end[node], self.at[self.first[node]]
+            grams, run = _ranges(at + begin, end - begin)
+            asked = self.grams[grams] + np.repeat(who * width, end - begin)
+            overlap = overlap + np.add.reduceat(held[asked], run, dtype=np.int64)
+            passed = np.searchsorted(mine, self.grams[at + end - 1] + who * width, "right") - start[who]
+            member = self.member[node]
+            hit = (100 * overlap >= per_cent * (size[who] + end - overlap)) & (member > sets[who])
+            found.append((sets[who[hit]], member[hit]))
+            n = self.n_children[node]
+            node, who, overlap, passed = _ranges(self.child[node], n)[0], *(np.repeat(x, n) for x in (who, overlap, passed))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _ranges(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges that begin at ``start`` and hold ``n`` each, and where each range begins among them."""
+    at = np.cumsum(n) - n
+    return np.repeat(start - at, n) + np.arange(n.sum()), at
 
 
 def link_sets(sets: list[np.ndarray], per_cent: int) -> list[int]:
-    """For each set the first one of its component."""
-    parent = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-    tree = PrefixTree.empty()
-    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        for j in tree.similar(sets[i], i, find, per_cent):
-            a, b = sorted((find(i), find(j)))
-            parent[b] = a
-        tree.add(sets[i], i, find)
-    return [find(i) for i in range(len(sets))]
+    """For each of the distinct, sorted sets one that stands for its component."""
+    order = sorted(range(len(sets)), key=lambda i: sets[i].byteswap().tobytes())
+    tree = PrefixTree([sets[i] for i in order])
+    parent = np.arange(len(sets))
+    at_once = min(100, TREE_GRAMS // len(tree.grams) + 1)
+    for first in range(0, len(sets) - 1, at_once):
+        links = tree.similar(np.arange(first, min(first + at_once, len(sets))), per_cent)
+        for one, other in zip(*(x.tolist() for x in links)):
+            a, b = _top(parent, one), _top(parent, other)
+            parent[max(a, b)] = min(a, b)
+        if len(links[0]):
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+            tree.mark_linked(parent.copy())
+    found = [0] * len(sets)
+    for k, i in enumerate(order):
+        found[i] = order[_top(parent, k)]
+    return found
+
+
+def _top(parent: np.ndarray, i: int) -> int:
+    while parent[i] != i:
+        parent[i] = i = parent[parent[i]]
+    return int(i)
 
 
 def _join_branches(per_cent: int):

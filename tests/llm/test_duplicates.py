@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tallyspark.llm import exact_dedup, fingerprints, jaccard_join, suffix_dedup
 
@@ -74,11 +75,15 @@ def test_near_duplicates_of_a_crowded_group(spark, monkeypatch):
     assert got == dict(zip([i for i, _ in sets], _components(sets)))
 
 
-def test_prefix_tree_finds_every_link():
+@pytest.mark.parametrize("at_once", [1, 4_000_000])
+def test_prefix_tree_finds_every_link(monkeypatch, at_once):
+    monkeypatch.setattr(jaccard_join, "TREE_GRAMS", at_once)
+    monkeypatch.setattr(jaccard_join, "RUN", 7)
     rng = np.random.default_rng(3)
     for _ in range(40):
         core = rng.integers(0, 2**63, 30, dtype=np.uint64)
         sets = [np.unique(np.where(rng.random(30) < 0.12, rng.integers(0, 2**63, 30, dtype=np.uint64), core)) for _ in range(12)]
+        sets += [sets[0][:25], sets[1][:-1]]  # each the beginning of another set
         plain = [(i, set(s.tolist())) for i, s in enumerate(sets)]
         assert jaccard_join.link_sets(sets, 80) is not None
         groups = {}
