@@ -183,14 +183,14 @@ def integrity_audit(store: Store) -> DataFrame:
     parts = []
     for name, (schema, pk) in STORE_TABLES.items():
         df = tables[name]
-        dup = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1) \
-            .agg(F.sum("n").alias("violations")).select(
-                F.lit(name).alias("table_name"), F.lit("pk_unique").alias("rule"),
-                F.coalesce(F.col("violations").cast("long"), F.lit(0).cast("long")).alias("violations"))
         any_null = reduce(lambda a, b: a | b, [F.col(f.name).isNull() for f in schema])
-        nulls = df.agg(F.count_if(any_null).cast("long").alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), "violations")
-        parts += [dup, nulls]
+        per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"))
+        zero = F.lit(0).cast("long")
+        parts.append(per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), zero).alias("repeated"),
+            F.coalesce(F.sum("nulls"), zero).alias("nulls"),
+        ).select(F.lit(name).alias("table_name"), F.stack(
+            F.lit(2), F.lit("pk_unique"), F.col("repeated"), F.lit("not_null"), F.col("nulls")).alias("rule", "violations")))
     for child, col, parent, pcol in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(pcol).alias(col)).distinct()
         missing = tables[child].where(F.col(col).isNotNull()).join(keys, col, "left_anti") \

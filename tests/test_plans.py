@@ -47,3 +47,9 @@ def test_top_k_is_cut_before_the_shuffle(spark, sf_small, name):
 def test_name_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(jobs.customer_order_lines(spark, sf_small))
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id," in plan
+
+
+@pytest.mark.parametrize("name", ["cohort_retention", "monthly_active_customers", "duplicate_order_lines"])
+def test_order_lines_are_read_once(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
