@@ -9,11 +9,15 @@ To spread the work, the order is drawn at random several times.  Under each
 order a tree splits by its leading n-grams, and a task gets whole branches.
 Two sets of similarity 0.8 share the two leading n-grams of an order with
 chance 0.64, so the chance that no order brings them together is below
-0.36 ** 20, about one in a billion for a pair at the very limit.  A branch
-that is too full for a task is split by further leading n-grams.
+0.36 ** 20, about one in a billion for a pair at the very limit.
 
 The first orders settle nearly all groups.  Later ones only look at branches
 that still hold sets of different components.  Equal sets count as one.
+
+A branch that is too full for a task is split by further leading n-grams.
+That links most of a large group at little cost but separates similar sets
+too.  So if it leaves several components, the branch's sets meet again by
+their rarest n-grams, of which any two similar sets share one.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ FIRST_ORDERS = 3
 BRANCH_GRAMS = 4_000_000  # n-grams a task holds at once: 32 MB, and several times that to look them up
 DEPTHS = 4          # how often a full branch can be split
 TREE_GRAMS = 4_000_000  # n-grams looked up at once: several sets go through a small tree together
+COUNTERS = 1 << 20  # for the frequencies of n-grams: those that share a counter count as equally rare
 RUN = 64            # n-grams of a node at most: after each, a subtree can be left
 
 _random = np.random.default_rng(77)
@@ -238,6 +243,61 @@ def _split_full(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members
 
 
+def _by_rarest(crowd: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
+    """Branches in which every two similar sets of ``crowd(set, size, component)`` meet, if not known to be linked.
+
+    Similar sets of n n-grams share at least ``per_cent`` of them, so under any
+    one order they share one of the first n - (per_cent of n) + 1.  With the
+    rarest first, few other sets have it too.
+    """
+    crowd = crowd.join(sets, "set")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for grams in batch.column(0):
+                np.add.at(total, (np.frombuffer(grams.as_py(), np.uint64) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["counter", "n"])
+    counted = crowd.select("grams").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for grams in batch.column(3):
+                held = np.frombuffer(grams.as_py(), np.uint64)
+                order = np.lexsort((held, often[(held % np.uint64(COUNTERS)).astype(np.int64)]))
+                keys.append(held[order[:len(held) * (100 - per_cent) // 100 + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in range(3)), pa.array(keys, pa.list_(pa.int64()))],
+                                             ["set", "size", "component", "branches"])
+    keyed = staged(crowd.select("set", "size", "component", "grams").mapInArrow(
+        rarest, "set binary, size bigint, component binary, branches array<bigint>"), "rarest")
+    return _dealt(keyed.select("set", "size", "component", F.explode("branches").alias("branch")))
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal branches of several components out to tasks, so that only sets of one component may fail to meet.
+
+    A full branch is cut into parts, and every two parts meet in a task.  The
+    parts of its largest component needn't meet each other.
+    """
+    half = BRANCH_GRAMS / 2
+    plan = members.groupBy("branch", "component").agg(F.sum("size").alias("grams")) \
+        .groupBy("branch").agg(F.count(F.lit(1)).alias("n"), F.sum("grams").alias("grams"), F.max(F.struct("grams", "component")).alias("main")) \
+        .where("n > 1").withColumn("full", F.col("grams") > BRANCH_GRAMS).select(
+            "branch", F.when(F.col("full"), F.col("main.component")).alias("main"),
+            F.when(F.col("full"), F.ceil(F.col("main.grams") / half)).otherwise(0).alias("mains"),
+            F.when(F.col("full"), F.ceil((F.col("grams") - F.col("main.grams")) / half)).otherwise(1).alias("others"))
+    drawn, is_main = F.xxhash64("set"), F.col("component").eqNullSafe(F.col("main"))
+    every = F.col("mains") + F.col("others") - 1
+    return members.join(plan, "branch") \
+        .withColumn("part", F.when(is_main, F.expr("pmod(xxhash64(set), greatest(mains, 1))")).otherwise(F.col("mains") + F.pmod(drawn, "others"))) \
+        .withColumn("with", F.explode(F.sequence(F.when(is_main, F.col("mains")).otherwise(F.lit(0).cast("bigint")), every))) \
+        .select(F.xxhash64("branch", F.least("part", "with"), F.greatest("part", "with")).alias("branch"), "set")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                     per_cent: int = SIMILAR) -> DataFrame:
     """One row per document: the size of its n-gram set and its component.
@@ -270,15 +330,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), text_col).join(wanted, "id", "left_semi")
     sets = staged(texts.select(text_col).mapInArrow(build, "set binary, grams binary").dropDuplicates(["set"]), "sets")
 
-    links = component = None
-    for orders in (F.col("order") < FIRST_ORDERS, F.col("order") >= FIRST_ORDERS):
-        now = members.where(orders)
-        if component is not None:
-            now = now.join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
-            mixed = now.groupBy("branch").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-                .where("a != b").select("branch")
-            now = now.join(mixed, "branch").drop("component")
-        now = _split_full(staged(now, "open-branches"), sets)
+    links, component = None, members.select("set", F.col("set").alias("component")).distinct()
+    for orders in (F.col("order") < FIRST_ORDERS, F.col("order") >= FIRST_ORDERS, None):
+        now = (members if orders is None else members.where(orders)).join(component, "set", "left") \
+            .withColumn("component", F.coalesce("component", "set"))
+        mixed = now.groupBy("branch").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.sum("size").alias("grams")) \
+            .where("a != b")
+        if orders is None:
+            crowd = staged(now.join(mixed.where(F.col("grams") > BRANCH_GRAMS).select("branch"), "branch")
+                           .select("set", "size", "component").distinct(), "crowd")
+            if crowd.isEmpty():
+                break
+            now = _by_rarest(crowd, sets, per_cent)
+        else:
+            now = _split_full(staged(now.join(mixed.select("branch"), "branch").drop("component"), "open-branches"), sets)
         found = now.select("branch", "set").join(sets, "set").repartition("branch").sortWithinPartitions("branch") \
             .select("branch", "set", "grams").mapInArrow(_join_branches(per_cent), "set binary, with binary")
         found = staged(found, "links")

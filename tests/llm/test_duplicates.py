@@ -75,6 +75,24 @@ def test_near_duplicates_of_a_crowded_group(spark, monkeypatch):
     assert got == dict(zip([i for i, _ in sets], _components(sets)))
 
 
+def test_near_duplicates_with_a_single_link_in_a_crowd(spark, monkeypatch):
+    """Pairs at the limit that share a form with many other texts, beside a large group of near copies."""
+    form, new = [f"w{i}" for i in range(104)], iter(range(10**6))
+    fresh = lambda n: [f"new{next(new)}" for _ in range(n)]
+    texts = []
+    for _ in range(30):
+        begin = fresh(15)
+        texts += [begin + form[15:94] + fresh(10) for _ in range(2)]
+    texts += [form[:k] + fresh(1) + form[k + 1:] for k in range(20, 60)]
+    texts.append(fresh(2) + form[2:20] + fresh(1) + form[21:88] + fresh(16))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    monkeypatch.setattr(jaccard_join, "BRANCH_GRAMS", 150)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = dict(jaccard_join.near_duplicates(docs).select("doc_id", "component_id").collect())
+    sets = _sets(rows)
+    assert got == dict(zip([i for i, _ in sets], _components(sets)))
+
+
 @pytest.mark.parametrize("at_once", [1, 4_000_000])
 def test_prefix_tree_finds_every_link(monkeypatch, at_once):
     monkeypatch.setattr(jaccard_join, "TREE_GRAMS", at_once)
