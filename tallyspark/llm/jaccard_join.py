@@ -83,8 +83,8 @@ def _signatures(words: int):
                 lowest = np.fromiter(((held * f).min() for f in lead), np.uint64, len(lead)).reshape(ORDERS, 2)
                 keys.append(mix(mix(lowest[:, 0] + salt) * np.uint64(31) + lowest[:, 1]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "size", "set", "branches"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["id", "text_hash", "size", "set", "branches"])
     return sign
 
 
@@ -310,16 +310,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if their texts do; rows without an id keep their component's name.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    signed = staged(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-        _signatures(words), f"id {kind}, size bigint, set binary, branches array<bigint>"), "signatures")
+    signed = staged(docs.select(F.col(id_col).alias("id"), text_col, F.xxhash64(text_col)).mapInArrow(
+        _signatures(words), f"id {kind}, text_hash bigint, size bigint, set binary, branches array<bigint>"), "signatures")
     distinct = staged(signed.where("set is not null").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("branches").alias("branches"), F.min("id").alias("id")), "distinct-sets")
+        F.first("size").alias("size"), F.first("branches").alias("branches"),
+        F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "text_hash")).alias("from")), "distinct-sets")
     spread = distinct.select("set", "size", F.posexplode("branches").alias("order", "branch"))
     crowded = spread.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("branch")
     members = staged(spread.join(crowded, "branch"), "branches")
 
-    # Equal sets have one text to stand for them: that of the set's smallest id.
-    wanted = members.select("set").distinct().join(distinct.select("set", "id"), "set").select("id")
+    # Equal sets have one text to stand for them: that of the set's smallest id, if any has one.
+    wanted = members.select("set").distinct().join(distinct.select("set", "from"), "set") \
+        .select(F.col("from.id").alias("from_id"), F.col("from.text_hash").alias("from_hash"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,7 +329,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays(
                 [pa.array([np.array([h.sum(), mix(h).sum()], np.uint64).tobytes() for h in held], pa.binary()),
                  pa.array([h.tobytes() for h in held], pa.binary())], ["set", "grams"])
-    texts = docs.select(F.col(id_col).alias("id"), text_col).join(wanted, "id", "left_semi")
+    texts = docs.select(F.col(id_col).alias("id"), text_col, F.xxhash64(text_col).alias("text_hash")) \
+        .join(wanted, F.col("id").eqNullSafe(F.col("from_id")) & (F.col("text_hash") == F.col("from_hash")), "left_semi")
     sets = staged(texts.select(text_col).mapInArrow(build, "set binary, grams binary").dropDuplicates(["set"]), "sets")
 
     links, component = None, members.select("set", F.col("set").alias("component")).distinct()

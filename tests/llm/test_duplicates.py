@@ -75,6 +75,13 @@ def test_near_duplicates_of_a_crowded_group(spark, monkeypatch):
     assert got == dict(zip([i for i, _ in sets], _components(sets)))
 
 
+def test_near_duplicates_linked_by_a_text_without_id(spark):
+    base = [f"w{i}" for i in range(104)]
+    texts = [base, ["x"] * 12 + base[12:], ["x"] * 12 + base[12:92] + ["y"] * 12]
+    docs = spark.createDataFrame(list(zip([1, None, 3], map(" ".join, texts))), "doc_id bigint, text string")
+    assert {r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()} == {1}
+
+
 def test_near_duplicates_with_a_single_link_in_a_crowd(spark, monkeypatch):
     """Pairs at the limit that share a form with many other texts, beside a large group of near copies."""
     form, new = [f"w{i}" for i in range(104)], iter(range(10**6))
