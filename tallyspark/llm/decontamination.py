@@ -1,9 +1,11 @@
 """Find copies of benchmark items in training texts, edited ones included.
 
-Rare word n-grams of the items are the seeds.  A scan of the texts looks for
+The word n-grams of the items are the seeds.  A scan of the texts looks for
 them; where one occurs, the passage around it is aligned with its item word by
 word (Smith-Waterman), so replaced, dropped and added words only lower the
-score.  The items come to the texts in blocks of bounded size.
+score.  However often a seed occurs, each passage counts: frequent copies make
+their own seeds frequent.  Passages with too few of the item's words to reach
+the least score are left out before.  The items come to the texts in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -47,14 +49,11 @@ class Items:
             item.append(np.repeat(np.arange(first, last), np.diff(gram_at)))
             place.append(np.arange(len(grams)) - np.repeat(gram_at[:-1], np.diff(gram_at)))
         flat = lambda x, kind: np.concatenate(x).astype(kind) if x else np.zeros(0, kind)
-        return Items(held, flat(seeds, np.uint64), flat(item, int), flat(place, int), np.zeros(0, bool)).keep(slice(None))
-
-    def keep(self, which) -> Items:
-        seeds, item, place = self.seeds[which], self.item[which], self.place[which]
+        seeds, item, place = flat(seeds, np.uint64), flat(item, int), flat(place, int)
         order = np.argsort(seeds, kind="stable")
         table = np.zeros(1 << 22, bool)
         table[(seeds >> np.uint64(42)).astype(np.int64)] = True
-        return Items(self.words, seeds[order], item[order], place[order], table)
+        return Items(held, seeds[order], item[order], place[order], table)
 
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Positions of the n-grams that are seeds."""
@@ -79,21 +78,11 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best / (MATCH * max(1, len(item)))
 
 
-def _seed_counts(items: Items, words: int):
-    """In how many texts each seed occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for _, _, data, at in slices(batch.column(0)):
-                hashes, _, _, word_at = word_hashes(without_punctuation(data), at)
-                grams, gram_at = shingles(hashes, word_at, words)
-                hit = items.hits(grams)
-                row = np.searchsorted(gram_at, hit, "right")
-                once = np.unique(np.stack([row, np.searchsorted(items.seeds, grams[hit])]), axis=1)[1]
-                total += np.bincount(once, minlength=len(total))
-        seed = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seed, pa.int64()), pa.array(total[seed])], ["seed", "n"])
-    return count
+def promising(item: np.ndarray, passages: np.ndarray, min_score: float) -> np.ndarray:
+    """Rows of ``passages`` that may align with a score of ``min_score``: as if every word of the item matched wherever it stands."""
+    gain = np.cumsum(np.where(np.isin(passages, item), MATCH, np.maximum(MISMATCH, GAP)), axis=1)
+    gain = np.concatenate([np.zeros((len(passages), 1), gain.dtype), gain], axis=1)
+    return np.flatnonzero((gain - np.minimum.accumulate(gain, axis=1)).max(axis=1) / (MATCH * max(1, len(item))) >= min_score)
 
 
 def _aligned(items: Items, words: int, min_score: float):
@@ -127,10 +116,11 @@ def _aligned(items: Items, words: int, min_score: float):
                     block = np.zeros((len(some), max(len(p) for _, p in some)), np.uint64)
                     for j, (_, p) in enumerate(some):
                         block[j, :len(p)] = p
-                    best = align(items.words[i], block)
-                    keep = np.flatnonzero(best >= min_score)
-                    rows += [some[j][0] for j in keep]
-                    which += [i] * len(keep)
+                    near = promising(items.words[i], block, min_score)
+                    best = align(items.words[i], block[near])
+                    keep = best >= min_score
+                    rows += [some[j][0] for j in near[keep]]
+                    which += [i] * int(keep.sum())
                     scores += best[keep].tolist()
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(which, pa.int64()),
                                               pa.array(scores, pa.float64())], ["id", "item", "score"])
@@ -143,8 +133,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Each document with each benchmark item it copies, and the alignment ``score``.
 
     A score of 1 is a full copy in any case, spacing and punctuation; 0.4, the least
-    reported, is about two fifths of the words replaced.  An item's n-grams that
-    are far more frequent in the corpus than its others are no seeds.  Items
+    reported, is about two fifths of the words replaced.  Items
     of fewer than ``words`` words match only a text that is nothing else.
     Null and empty texts and items match nothing.
     """
@@ -156,15 +145,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == block).orderBy("name", "body").collect()
         held = Items.of([r["body"] for r in rows], words)
-        counts = np.zeros(len(held.seeds), np.int64)
-        for r in texts.select("text").mapInArrow(_seed_counts(held, words), "seed bigint, n bigint") \
-                .groupBy("seed").agg(F.sum("n").alias("n")).collect():  # one row per seed of the block
-            counts[r["seed"]] = r["n"]
-        counts = counts[np.searchsorted(held.seeds, held.seeds)]  # equal seeds were counted at the first
-        usual = np.array([np.median(counts[held.item == i]) if (held.item == i).any() else 0 for i in range(len(rows))])
-        rare = counts <= 4 * usual[held.item] + 10 if len(rows) else np.zeros(0, bool)
         hits = texts.mapInArrow(
-            _aligned(held.keep(rare), words, min_score), f"id {kind}, item bigint, score double")
+            _aligned(held, words, min_score), f"id {kind}, item bigint, score double")
         names = docs.sparkSession.createDataFrame(
             [(i, r["name"]) for i, r in enumerate(rows)], f"item bigint, name {benchmark.schema[item_col].dataType.simpleString()}")
         found.append(hits.join(F.broadcast(names), "item"))
