@@ -1,19 +1,24 @@
-"""Recognise licence notices by the Dice coefficient over word bigrams.
+"""Recognise licence notices and texts by the Dice coefficient over word bigrams.
 
-Every line of a text, and the text as a whole, is normalised to lower-case
-words and compared with each template that its size allows: two sets whose
-sizes differ too much can't reach the wanted coefficient.
+A notice may stand anywhere in a text: wrapped over lines, behind comment marks
+or inside a paragraph.  So every run of words is compared with each template
+that it can resemble.  Most texts hold too few of a template's bigrams and are
+left at once; in the others a start is passed over only if its neighbour's
+coefficient shows that it can't reach the wanted one.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tallyspark.llm.arrowtext import shingles, slices, word_hashes
+
 MIN_DICE = 0.8
 
 # Short notices as they stand in source files and on pages, by SPDX identifier.
@@ -33,65 +38,106 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-_WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words, the first and last one paired with the text's ends."""
-    words = _WORD.findall(text.lower())
-    return frozenset(zip(["", *words], [*words, ""])) if words else frozenset()
+def full_texts() -> dict[str, list[str]]:
+    """The licences themselves, by SPDX identifier."""
+    return {path.stem: [path.read_text("utf-8")] for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))}
+
+
+def _bare(texts: pa.Array) -> pa.Array:
+    """Lower-case letters, digits and white space."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}\s]+", " ")
 
 
-class Templates:
-    """Templates by size, with the bigrams that any match must share one of."""
+class Template:
+    """A template's distinct bigrams; its first and last word count as one more each."""
 
-    def __init__(self, templates: dict[str, list[str]], min_dice: float):
-        self.min_dice, self.by_size = min_dice, defaultdict(list)
-        for name, texts in templates.items():
-            for text in texts:
-                grams = bigrams(text)
-                self.by_size[len(grams)].append((name, grams))
-        sizes = list(self.by_size) or [0]
-        # Dice >= d needs sizes within a factor of (2 - d) / d.
+    def __init__(self, name: str, text: str, min_dice: float):
+        self.name, self.min_dice = name, min_dice
+        _, _, data, at = next(slices(_bare(pa.array([text], pa.string()))))
+        words, _, _, word_at = word_hashes(data, at)
+        self.grams = np.unique(shingles(words, word_at, 2)[0])
+        self.first, self.last, self.size = words[:1], words[-1:], len(self.grams) + 2
+        # Dice >= d needs sizes within a factor of (2 - d) / d, and as large a part of the template.
         self.factor = (2 - min_dice) / min_dice
-        self.fewest, self.most = min(sizes) / self.factor, max(sizes) * self.factor
-        self.words = {w for same in self.by_size.values() for _, g in same for pair in g for w in pair if w}
-        self.longest = max((len(w) for w in self.words), default=0)
-
-    def best(self, text: str) -> tuple[str, float] | None:
-        # A text of n pieces between white space has at least n / 2 words or none, so a long one is left early.
-        if text.count(" ") > 2 * self.most or not self.words.intersection(_WORD.findall(text.lower())):
-            return None
-        grams = bigrams(text)
-        if not self.fewest <= len(grams) <= self.most:
-            return None
-        found = [(2 * len(grams & other) / (len(grams) + size), name)
-                 for size, same in self.by_size.items() if size <= len(grams) * self.factor and len(grams) <= size * self.factor
-                 for name, other in same]
-        score, name = max(found, default=(0.0, ""))
-        return (name, score) if score >= self.min_dice else None
+        self.longest = int(len(words) * self.factor) + 1
+        self.fewest = max(1, int(np.ceil(self.size / self.factor - 1e-9)) - 2)
+
+    def runs(self, words: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Runs of bigrams like the template: how much they explain of it, first and last bigram, coefficient."""
+        member = np.isin(grams, self.grams)
+        held = np.concatenate([[0], np.cumsum(member)])
+        ahead = held[np.minimum(np.arange(len(grams)) + self.longest, len(grams))] - held[:-1]
+        starts = np.flatnonzero(member & (ahead >= self.fewest))
+        if not len(starts):
+            return
+        order = np.argsort(grams, kind="stable")
+        same = grams[order[1:]] == grams[order[:-1]]
+        before, after = np.full(len(grams), -1), np.full(len(grams), len(grams))
+        before[order[1:][same]], after[order[:-1][same]] = order[:-1][same], order[1:][same]
+        begins, ends = words[:len(grams)] == self.first, words[-len(grams):] == self.last
+        at = 0
+        while (k := np.searchsorted(starts, at)) < len(starts):
+            s = int(starts[k])
+            part = slice(s, s + 2 * self.longest)
+            new = before[part] < s
+            dice = 2 * (np.cumsum(new & member[part]) + begins[s] + ends[part]) / (np.cumsum(new) + 2 + self.size)
+            e, best = s + int(dice.argmax()), float(dice.max())
+            if best < self.min_dice:
+                # A run that begins n bigrams later has at most n fewer bigrams, and gains at most its first word.
+                spare = (self.min_dice - best) * self.size * (1 + 1 / self.factor) - 2
+                at = s + min(self.longest, max(1, int(spare / max(best, 1e-9))))
+                continue
+            part = slice(s, e + 1)
+            new = (after[part] > e)[::-1]
+            common = np.cumsum(new & member[part][::-1]) + begins[part][::-1] + ends[e]
+            size = np.cumsum(new) + 2
+            n = int((2 * common / (size + self.size)).argmax())
+            yield int(3 * common[n] - size[n] - self.size), e - n, e, float(2 * common[n] / (size[n] + self.size))
+            at = e + 1
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """``licenses(license, line, dice)`` found in each document, in line order.
+    """``licenses(license, line, dice)`` found in each document, in text order.
 
-    ``line`` counts from 1; 0 stands for the whole text, compared when it has
-    several lines.  A null or empty text has none; rows that repeat an id are
-    scanned each for itself.
+    ``line``, from 1, is where the notice begins.  Of notices that overlap, the
+    one that explains most of the text is kept.  A template of one word matches
+    only a text that is nothing else.  A null or empty text has none; rows that
+    repeat an id are scanned each for itself.
     """
-    known = TEMPLATES if templates is None else templates
+    known = [*TEMPLATES.items(), *full_texts().items()] if templates is None else [*templates.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        against = Templates(known, min_dice)
+        against = [t for name, texts in known for text in texts if len((t := Template(name, text, min_dice)).grams)]
+        pairs = np.concatenate([np.zeros(0, np.uint64), *(t.grams for t in against)])
+        owner = np.repeat(np.arange(len(against)), [len(t.grams) for t in against])[np.argsort(pairs, kind="stable")]
+        pairs = np.sort(pairs)
+        fewest = np.array([t.fewest for t in against])
         kind = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("dice", pa.float64())]))
         for batch in batches:
-            out = []
-            for value in batch.column(1):
-                text = value.as_py() or ""
-                lines = text.split("\n")
-                parts = enumerate([text, *lines] if len(lines) > 1 else lines, 0 if len(lines) > 1 else 1)
-                out.append([{"license": hit[0], "line": n, "dice": hit[1]} for n, part in parts if (hit := against.best(part))])
+            out: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            for first, last, data, at in slices(_bare(batch.column(1))) if against else ():
+                words, start, _, word_at = word_hashes(data, at)
+                grams, gram_at = shingles(words, word_at, 2)
+                low = np.searchsorted(pairs, grams)
+                hit = np.flatnonzero(pairs[np.minimum(low, len(pairs) - 1)] == grams)
+                low = low[hit]
+                n = np.searchsorted(pairs, grams[hit], "right") - low
+                which = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                row = np.repeat(np.searchsorted(gram_at, hit, "right") - 1, n)
+                counts = np.bincount(row * len(against) + which, minlength=(last - first) * len(against)).reshape(-1, len(against))
+                for r in np.flatnonzero((counts >= fewest).any(axis=1)).tolist():
+                    held, mine = words[word_at[r]:word_at[r + 1]], grams[gram_at[r]:gram_at[r + 1]]
+                    found = [(*run, against[t].name) for t in np.flatnonzero(counts[r] >= fewest).tolist() for run in against[t].runs(held, mine)]
+                    kept: list[tuple] = []
+                    for run in sorted(found, reverse=True):
+                        if all(run[2] < other[1] or run[1] > other[2] for other in kept):
+                            kept.append(run)
+                    for _, s, _, dice, name in sorted(kept, key=lambda run: run[1]):
+                        line = 1 + int(np.count_nonzero(data[at[r]:start[word_at[r] + s]] == 0x0A))
+                        out[first + r].append({"license": name, "line": line, "dice": dice})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["id", "licenses"])
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
