@@ -2,8 +2,10 @@
 
 Toxic documents go, then copies, near copies and benchmark leaks, and the rest
 is mixed to the sources' target weights.  Each stage reads what the one before
-wrote.  A document is known by its id: rows that repeat an id stay or go
-together, and rows without an id can't be singled out, so they stay.
+wrote.  ``run`` numbers the rows first, so each stays or goes by its own text,
+also if it has no id or shares it.  A stage that gets documents without these
+numbers knows them by ``doc_id``: rows that repeat one stay or go together, and
+rows without one stay.
 """
 
 from __future__ import annotations
@@ -15,39 +17,46 @@ from tallyspark.llm import decontamination, exact_dedup, jaccard_join, mixing, t
 from tallyspark.llm.staging import staged
 
 
+ROW = "_row"
+
+
+def _key(docs: DataFrame) -> str:
+    return ROW if ROW in docs.columns else "doc_id"
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(ids.select(_key(docs)), _key(docs), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is more likely toxic than not go; labels come from ``labels``."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _without(docs, toxicity.score(docs, model).where("toxic"))
+    return _without(docs, toxicity.score(docs, model, _key(docs)).where("toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts stays."""
-    fate = exact_dedup.exact_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    fate = exact_dedup.exact_duplicates(docs, _key(docs)).groupBy(_key(docs)).agg(F.max("kept").alias("kept"))
     return _without(docs, fate.where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near copies stays."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("component_id != doc_id"))
+    return _without(docs, jaccard_join.near_duplicates(docs, _key(docs)).where(F.col("component_id") != F.col(_key(docs))))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold an item of ``benchmark``, edited or not, go."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontamination.contaminated(docs, benchmark).select("doc_id").distinct())
+    return _without(docs, decontamination.contaminated(docs, benchmark, _key(docs)).select(_key(docs)).distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix itself: a row per copy taken, numbered by ``copy``; a source's last one is cut to fit."""
-    plan = mixing.mix(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id")) \
+    plan = mixing.mix(docs, _key(docs)).where("taken > 0").groupBy(F.col(_key(docs)).alias("_id")) \
         .agg(F.max(F.struct("copies", "part")).alias("take"))
     copies = F.sequence(F.lit(1), (F.col("take.copies") + F.when(F.col("take.part") > 0, 1).otherwise(0)).cast("int"))
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(copies))
+    rows = docs.join(plan, F.col(_key(docs)).eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(copies))
     cut = F.col("copy") > F.col("take.copies")
     rows = rows.withColumn("text", F.when(cut, mixing.first_words("text", "take.part")).otherwise(F.col("text")))
     return rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns, "copy")
@@ -65,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    return docs.drop(ROW)
