@@ -11,12 +11,15 @@ from tallyspark.llm import (
     jaccard_join,
     license_scan,
     mixing,
+    neighbour_graph,
     secret_scan,
     suffix_dedup,
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
 )
+from tallyspark.llm.staging import staged
 
 # Where the crawl may come from: verdict and host/path-prefix.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -86,3 +89,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         "kept_sha256")
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and the codebooks' fingerprint."""
+    codes, books = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    codes = staged(codes, "codes")
+    per_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    two_digits = F.array_join(F.transform("code", lambda entry: F.format_string("%02x", entry)), "")
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", two_digits.alias("code"), "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbour_graph.search(neighbour_graph.build(vectors), vectors.where("vec_id % 20 = 0"))
