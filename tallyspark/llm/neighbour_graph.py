@@ -180,11 +180,29 @@ def _links(state: DataFrame, reach: int) -> DataFrame:
     return out.select("id", "to").unionByName(back).groupBy("id").agg(F.collect_set("to").alias("to"))
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every id in the lists of a block, once; a block's rows follow each other."""
+    block, ids = None, np.zeros(0, np.int64)
+    row = lambda: pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), pa.array(ids)], ["block", "id"])
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        cuts = np.flatnonzero(np.diff(blocks)) + 1
+        for s, e in zip([0, *cuts], [*cuts, len(blocks)]) if len(blocks) else ():
+            if block is not None and blocks[s] != block:
+                yield row()
+                ids = ids[:0]
+            block = blocks[s]
+            ids = np.union1d(ids, batch.column("ids").slice(s, e - s).flatten().to_numpy())
+    if block is not None:
+        yield row()
+
+
 def _beyond(asking: DataFrame, links: DataFrame, met: DataFrame) -> DataFrame:
     """``(block, id)`` of the nodes ``asking(block, to)`` names and of those they are linked to, unless the block has met them."""
     via = asking.distinct().join(links.select(F.col("id").alias("to"), F.col("to").alias("next")), "to", "left")
-    known = F.concat(F.array("to"), F.coalesce("next", F.array().cast("array<bigint>")))
-    return via.select("block", F.explode(known).alias("id")).distinct().join(met, ["block", "id"], "left_anti")
+    known = via.select("block", F.concat(F.array("to"), F.coalesce("next", F.array().cast("array<bigint>"))).alias("ids"))
+    return known.repartition("block").sortWithinPartitions("block").mapInArrow(_named, "block bigint, id bigint") \
+        .join(met, ["block", "id"], "left_anti")
 
 
 def build(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", copies: int = 21,
