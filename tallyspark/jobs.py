@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
 from tallyspark.plans import (
-    cleaning, customers, explore, keymaps, loads, marketing, normalize, quality, reports, sales)
+    cleaning, customers, explore, keymaps, level_shifts, loads, marketing, normalize, order_layout, quality, reports, returning, sales)
 from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
 from tallyspark.sources.store import read_back, write_table
@@ -249,10 +249,21 @@ def non_normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.non_normalized_names(load_store(spark, tables_dir).customer_dim)
 
 
+def misspelt_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.misspelt_customers(load_store(spark, tables_dir).customer_dim)
+
+
 def clean_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_store(load_store(spark, tables_dir), scratch_path(spark, "clean_store"))
 
 
+# Returning customers and shifting sales ----------------------------------------------
+
+time_to_second_order = _store_job(returning.time_to_second_order)
+purchase_sequences = _store_job(returning.purchase_sequences)
+sales_level_shifts = _store_job(level_shifts.sales_level_shifts)
+
+
 # Marketing ------------------------------------------------------------------------
 
 customer_churn_risk = _store_job(marketing.customer_churn_risk)
@@ -325,6 +336,19 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       scratch_path(spark, "incremental_load"))
 
 
+def strict_order_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the feed's purchases to the order lines; the names that the store lacks if that stopped the load."""
+    try:
+        loads.run_strict_order_load(spark, _feed(spark, tables_dir), tables_dir, scratch_path(spark, "strict_order_load"))
+    except loads.UnknownKeys as stopped:
+        return stopped.keys
+    return spark.createDataFrame([], loads.UNKNOWN_SCHEMA)
+
+
+def order_lines_by_any_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_layout.lookup_report(load_store(spark, tables_dir).order_detail, scratch_path(spark, "order_lines"))
+
+
 def report_suite(spark: SparkSession, tables_dir: str, name: str = COUNTER_ACCOUNT) -> DataFrame:
     return loads.run_report_suite(spark, load_store(spark, tables_dir), scratch_path(spark, "report_suite"), name)
 

@@ -238,6 +238,31 @@ BY_JOB.update({
     "namesake_customers": NAMESAKE_CUSTOMERS,
 })
 
+# Names one insertion, deletion, replacement or swap of neighbours apart have this distance 1.
+MISSPELT_CUSTOMERS = f"""
+WITH keyed AS (
+  SELECT customer_id, country_id, city,
+         trim(regexp_replace(lower(nfc_normalize(concat_ws(' ', first_name, last_name))), '{_WS}+', ' ', 'g')) AS name
+  FROM customer_dim)
+SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.name AS name_a, b.name AS name_b
+FROM keyed a JOIN keyed b ON a.country_id = b.country_id AND a.city = b.city AND a.customer_id < b.customer_id
+WHERE damerau_levenshtein(a.name, b.name) = 1
+"""
+
+STRICT_ORDER_LOAD = f"""
+WITH bought AS ({FEED_LINES}),
+named AS (
+  SELECT 'category' AS kind, category AS key, feed_file, line_no FROM bought
+  UNION ALL SELECT 'customer', name, feed_file, line_no FROM bought
+  UNION ALL SELECT 'product', product_name, feed_file, line_no FROM bought),
+known AS (
+  SELECT 'category' AS kind, category AS key FROM category_dim
+  UNION SELECT 'customer', first_name || CASE WHEN last_name = '' THEN '' ELSE ' ' || last_name END FROM customer_dim
+  UNION SELECT 'product', product_name FROM product_dim)
+SELECT kind, key, count(*) AS purchases, arg_min(feed_file, (feed_file, line_no)) AS first_file, arg_min(line_no, (feed_file, line_no)) AS first_line
+FROM named ANTI JOIN known USING (kind, key) GROUP BY kind, key
+"""
+
 FULL_LOAD = FEED_PREFIX + """
 SELECT 'region' AS table_name, count(*) AS rows FROM b_region
 UNION ALL SELECT 'country', count(*) FROM b_country
@@ -263,3 +288,5 @@ SELECT month, count(*) AS purchases, count_if(repriced) AS repriced, CAST(round(
 FROM a GROUP BY month
 """
 BY_JOB["load_revenue_reconciliation"] = LOAD_REVENUE_RECONCILIATION
+
+BY_JOB.update({"misspelt_customers": MISSPELT_CUSTOMERS, "strict_order_load": STRICT_ORDER_LOAD})

@@ -15,18 +15,21 @@ from __future__ import annotations
 
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import full_name
 from tallyspark.model import STORE_TABLES, Store, read_parts, table_path
 from tallyspark.operators.dense_ids import assign_dense_ids
 from tallyspark.operators.keymap import key_map
+from tallyspark.operators.lookup import required
 from tallyspark.plans import feed as feedplan
-from tallyspark.plans import normalize, quality, reports
+from tallyspark.plans import keymaps, normalize, quality, reports
 from tallyspark.sources.store import read_back, write_table
 
 # Built table name -> store table it becomes.
@@ -215,6 +218,21 @@ def open_store(spark: SparkSession, store_dir: str) -> tuple[Store, DataFrame |
     return store, spark.read.parquet(*folders[LOADED_LINES]) if LOADED_LINES in folders else None
 
 
+def _publish(spark: SparkSession, store_dir: str, out_dir: str, read: dict[str, list[str]], folders: dict[str, list[str]]) -> None:
+    """Record ``folders`` as the new state of the tables, unless another load has changed what this one ``read``."""
+    if _folders(spark, store_dir) != read:
+        raise RuntimeError(f"another load has changed {store_dir}; run this one again")
+    _record(spark, f"{out_dir}/_commits", COMMIT_SCHEMA, time.time_ns(), folders)
+
+
+def _not_loaded(feed: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """The feed without lines that an earlier load took in."""
+    if loaded is None:
+        return feed
+    known = loaded.join(feed.select("feed_file").distinct(), "feed_file", "left_semi")
+    return feed.join(known, ["feed_file", "line_no"], "left_anti")
+
+
 def _new_ids(new_rows: DataFrame, order_by: list, id_col: str, existing: DataFrame) -> DataFrame:
     """Dense ids for ``new_rows`` starting above the highest id in ``existing``."""
     top = existing.agg(F.max(id_col)).first()[0] or 0
@@ -233,12 +251,10 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     lines are quarantined with the batch.  Only new rows are written, and the
     small category table.
     """
-    folders = _folders(spark, store_dir)
+    read = _folders(spark, store_dir)
+    folders = dict(read)
     base, loaded = open_store(spark, store_dir)
-    if loaded is not None:
-        known = loaded.join(feed.select("feed_file").distinct(), "feed_file", "left_semi")
-        feed = feed.join(known, ["feed_file", "line_no"], "left_anti")
-    parsed, accepted, bought = normalize.prepare_feed(feed)
+    parsed, accepted, bought = normalize.prepare_feed(_not_loaded(feed, loaded))
     batch = f"{out_dir}/batch-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     added: dict[str, int] = {}
 
@@ -293,6 +309,67 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     add(LOADED_LINES, parsed.select("feed_file", "line_no"))
     write_table(feedplan.rejected_lines(parsed), f"{batch}/_rejected_lines")
     before = {name: df.count() for name, df in base.tables().items()}
-    _record(spark, f"{out_dir}/_commits", COMMIT_SCHEMA, time.time_ns(), folders)
+    _publish(spark, store_dir, out_dir, read, folders)
     return spark.createDataFrame([(name, before[name], added[name], before[name] + added[name]) for name in STORE_TABLES],
                                  "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+# Strict order load -------------------------------------------------------------------
+
+class UnknownKeys(ValueError):
+    """Purchases name categories, customers or products that the store lacks; ``keys`` lists them."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        first = keys.orderBy("first_file", "first_line", "kind", "key").first()
+        super().__init__(f"unknown {first['kind']} {first['key']!r}, first in {first['first_file']} line {first['first_line']}; "
+                         f"no order line was written")
+        self.keys = keys
+
+
+UNKNOWN_SCHEMA = "kind string, key string, purchases bigint, first_file string, first_line bigint"
+
+
+def unknown_keys(bought: DataFrame, store: Store) -> DataFrame:
+    """Category, customer and product names of purchases that the store lacks, and where each comes first.
+
+    Purchases are counted per name before the lookup, so a name on very many of them costs one row per task.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("key")) for kind, col in
+                                (("category", "category"), ("customer", "name"), ("product", "product_name"))])).alias("_k")
+    asked = bought.select("feed_file", "line_no", named).groupBy("_k.kind", "_k.key").agg(
+        F.count(F.lit(1)).alias("purchases"), F.min(F.struct("feed_file", "line_no")).alias("_first"))
+    known = reduce(DataFrame.unionByName, [df.select(F.lit(kind).alias("kind"), name.alias("key")) for kind, df, name in (
+        ("category", store.category_dim, F.col("category")), ("product", store.product_dim, F.col("product_name")),
+        ("customer", store.customer_dim, full_name("first_name", "last_name")))])
+    return asked.join(known, ["kind", "key"], "left_anti").select(
+        "kind", "key", "purchases", F.col("_first.feed_file").alias("first_file"), F.col("_first.line_no").alias("first_line"))
+
+
+def run_strict_order_load(spark: SparkSession, feed: DataFrame, store_dir: str, out_dir: str) -> int:
+    """Append a feed's purchases to the order lines of a store, all of them or none; return how many.
+
+    Every category, customer and product must be in the store already, else
+    ``UnknownKeys`` is raised and the order lines stay as they are.  New lines
+    take the ids of the store's key maps and order ids above the highest one.
+    Rejected feed lines are quarantined in either case.  Lines of an earlier
+    load are skipped, so a repeated feed adds nothing.
+    """
+    read = _folders(spark, store_dir)
+    base, loaded = open_store(spark, store_dir)
+    parsed, _, bought = normalize.prepare_feed(_not_loaded(feed, loaded))
+    batch = f"{out_dir}/batch-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    write_table(feedplan.rejected_lines(parsed), f"{batch}/_rejected_lines")
+    if write_table(unknown_keys(bought, base), f"{batch}/_unknown_keys"):
+        raise UnknownKeys(spark.read.schema(UNKNOWN_SCHEMA).parquet(f"{batch}/_unknown_keys"))
+
+    owners, products = keymaps.customer_key_map(base.customer_dim), keymaps.product_key_map(base.product_dim)
+    # One lookup per feed line, not per purchase: a common name stays a small group.
+    lines = required(bought.select("feed_file", "line_no", "name").distinct(), owners, "name", "customer_id", "customer").drop("name")
+    resolved = required(bought.join(lines, ["feed_file", "line_no"]), products, "product_name", "product_id", "product")
+    orders = _new_ids(resolved.select("feed_file", "line_no", "pos", "customer_id", "product_id", "order_date", "quantity"),
+                      ["customer_id", "feed_file", "line_no", "pos"], "order_id", base.order_detail)
+    added = write_table(orders.select("order_id", "customer_id", "product_id", "order_date", "quantity"), f"{batch}/order_detail")
+    write_table(parsed.select("feed_file", "line_no"), f"{batch}/{LOADED_LINES}")
+    folders = {**read, **{name: [*read.get(name, []), f"{batch}/{name}"] for name in ("order_detail", LOADED_LINES)}}
+    _publish(spark, store_dir, out_dir, read, folders)
+    return added

@@ -17,6 +17,7 @@ from tallyspark.functions.text import first_name, full_name, last_name
 from tallyspark.model import Store
 from tallyspark.operators.dense_ids import assign_dense_ids
 from tallyspark.operators.keymap import key_map
+from tallyspark.operators.lookup import required
 from tallyspark.plans import feed as feedplan
 
 
@@ -62,9 +63,12 @@ def build_product_category(purchases: DataFrame) -> DataFrame:
 
 
 def build_product(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct (name, price, category id) triples; ids by name, price, category id."""
+    """Distinct (name, price, category id) triples; ids by name, price, category id.
+
+    A purchase whose category is unknown stops the build.
+    """
     triples = purchases.select("product_name", "unit_price", "category").distinct()
-    keyed = triples.join(categories.select("category", "category_id"), "category") \
+    keyed = required(triples, categories, "category", "category_id", "category") \
         .select("product_name", "unit_price", "category_id")
     ided = assign_dense_ids(keyed, ["product_name", "unit_price", "category_id"], "product_id")
     return ided.select("product_id", "product_name", "unit_price", "category_id")
@@ -76,17 +80,18 @@ def build_order_detail(purchases: DataFrame, customers: DataFrame, products: Dat
     A line's customer is the highest customer id with the line's full name.
     The name lookup runs once per feed line (not per purchase) and purchases
     then join on the unique line key, so a name shared by a tenth of all
-    lines never concentrates purchases in one task.
+    lines never concentrates purchases in one task.  A purchase whose line or
+    product is unknown stops the build.
     """
     owners = key_map(customers, full_name("first_name", "last_name"), "customer_id", "name")
     line_owner = customers.select("feed_file", "line_no", "name").join(owners, "name") \
         .select("feed_file", "line_no", "customer_id")
     product_ids = key_map(products, "product_name", "product_id")
-    resolved = (
-        purchases.select("feed_file", "line_no", "pos", "product_name", "order_date", "quantity")
-        .join(line_owner, ["feed_file", "line_no"])
-        .join(product_ids, "product_name")
-    )
+    bought = purchases.select("feed_file", "line_no", "pos", "name", "product_name", "order_date", "quantity") \
+        .join(line_owner, ["feed_file", "line_no"], "left")
+    unknown = F.raise_error(F.concat(F.lit("unknown customer: "), F.col("name"))).cast("bigint")
+    owned = bought.withColumn("customer_id", F.when(F.col("customer_id").isNotNull(), F.col("customer_id")).otherwise(unknown))
+    resolved = required(owned.drop("name"), product_ids, "product_name", "product_id", "product")
     ided = assign_dense_ids(resolved, ["customer_id", "feed_file", "line_no", "pos"], "order_id")
     return ided.select("order_id", "customer_id", "product_id", "order_date", "quantity")
 

@@ -18,6 +18,7 @@ from tallyspark.functions.dates import month_start, utc_date
 from tallyspark.functions.text import (
     DOUBLE_WHITE_SPACE, OUTER_WHITE_SPACE, full_name, is_nfc, match_key)
 from tallyspark.model import FEED_TEXT_FIELDS, FOREIGN_KEYS, STORE_TABLES, Store
+from tallyspark.operators.typing_errors import typing_error_pairs
 from tallyspark.plans import feed as feedplan
 
 
@@ -163,6 +164,23 @@ def namesake_customers(customer_dim: DataFrame) -> DataFrame:
     return per.where(F.col("customers") >= 2).orderBy("match_key")
 
 
+def misspelt_customers(customer_dim: DataFrame) -> DataFrame:
+    """Pairs of customers in one city whose names are a single typing error apart.
+
+    Distinct names are compared, so namesakes meet nobody twice.
+    """
+    place = ["country_id", "city"]
+    keyed = customer_dim.select("customer_id", *place, match_key(F.concat_ws(" ", "first_name", "last_name")).alias("name")) \
+        .checkpoint(eager=True)
+    named = lambda side: keyed.select(*place, F.col("name").alias(f"name_{side}"), F.col("customer_id").alias(side))
+    met = typing_error_pairs(keyed, "name", place).join(named("a"), [*place, "name_a"]).join(named("b"), [*place, "name_b"])
+    first = F.col("a") < F.col("b")
+    either = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
+    return met.select(F.least("a", "b").alias("customer_a"), F.greatest("a", "b").alias("customer_b"),
+                      either("name_a", "name_b").alias("name_a"), either("name_b", "name_a").alias("name_b")) \
+        .orderBy("customer_a", "customer_b")
+
+
 def non_normalized_names(customer_dim: DataFrame) -> DataFrame:
     """Customers whose names are not NFC, carry outer or doubled spaces, or lack a first name."""
     first, last = F.col("first_name"), F.col("last_name")
