@@ -336,6 +336,11 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       scratch_path(spark, "incremental_load"))
 
 
+def merge_and_report(spark: SparkSession, tables_dir: str, name: str = COUNTER_ACCOUNT) -> DataFrame:
+    out = scratch_path(spark, "merge_and_report")
+    return loads.run_merge_and_report(spark, _feed(spark, tables_dir), tables_dir, f"{out}/store", f"{out}/reports", name)
+
+
 def strict_order_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the feed's purchases to the order lines; the names that the store lacks if that stopped the load."""
     try:

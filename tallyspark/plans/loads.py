@@ -160,31 +160,34 @@ def load_built_store(spark: SparkSession, out_dir: str) -> Store:
 
 # Report suite ------------------------------------------------------------------------
 
-def report_frames(store: Store, name: str) -> dict[str, DataFrame]:
-    """The eleven sales reports; ``name`` is the customer of the first two."""
+def report_frames(store: Store, name: str, sums: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eleven sales reports; ``name`` is the customer of the first two, the others may read ``sums``."""
     return {
         "customer_order_lines": reports.customer_order_lines(store, name),
         "customer_total": reports.customer_total(store, name),
-        "customer_totals": reports.customer_totals(store),
-        "region_totals": reports.region_totals(store),
-        "country_totals": reports.country_totals(store),
-        "country_rank_in_region": reports.country_rank_in_region(store),
-        "top_country_per_region": reports.top_country_per_region(store),
-        "customer_quarterly_sales": reports.customer_quarterly_sales(store),
-        "top_customers_per_quarter": reports.top_customers_per_quarter(store),
-        "monthly_sales_rank": reports.monthly_sales_rank(store),
-        "max_days_without_order": reports.max_days_without_order(store),
+        "customer_totals": reports.customer_totals(store, sums),
+        "region_totals": reports.region_totals(store, sums),
+        "country_totals": reports.country_totals(store, sums),
+        "country_rank_in_region": reports.country_rank_in_region(store, sums),
+        "top_country_per_region": reports.top_country_per_region(store, sums),
+        "customer_quarterly_sales": reports.customer_quarterly_sales(store, sums),
+        "top_customers_per_quarter": reports.top_customers_per_quarter(store, sums),
+        "monthly_sales_rank": reports.monthly_sales_rank(store, sums),
+        "max_days_without_order": reports.max_days_without_order(store, sums),
     }
 
 
 def run_report_suite(spark: SparkSession, store: Store, out_dir: str, name: str,
-                     parallel_jobs: int = 4) -> DataFrame:
+                     parallel_jobs: int = 4, sums: DataFrame | None = None) -> DataFrame:
     """Write every report to ``out_dir/<report>`` (replacing earlier output); report row counts.
 
-    The reports are independent, so their jobs are submitted from a few
-    threads at once and share the cluster instead of queueing one by one.
+    The order lines are added up once, unless ``sums`` brings that along.  The
+    reports are independent, so their jobs are submitted from a few threads
+    at once and share the cluster instead of queueing one by one.
     """
-    frames = report_frames(store, name)
+    if sums is None:
+        sums = reports.daily_sums(store.order_detail, store.product_dim).checkpoint(eager=True)
+    frames = report_frames(store, name, sums)
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         counts = dict(zip(frames, pool.map(
             lambda item: write_table(item[1], f"{out_dir}/{item[0]}"), frames.items())))
@@ -203,6 +206,8 @@ def run_feed_to_reports(spark: SparkSession, feed: DataFrame, out_dir: str, name
 # Each commit lists the folders that together make up each table.
 COMMIT_SCHEMA = "seq bigint, tables map<string, array<string>>"
 LOADED_LINES = "_loaded_lines"
+# Order lines per customer and day, and the lines that wait for their product.
+DAILY_SUMS, UNPRICED = "_daily_sums", "_unpriced_lines"
 
 
 def _folders(spark: SparkSession, store_dir: str) -> dict[str, list[str]]:
@@ -225,6 +230,15 @@ def _publish(spark: SparkSession, store_dir: str, out_dir: str, read: dict[str,
     _record(spark, f"{out_dir}/_commits", COMMIT_SCHEMA, time.time_ns(), folders)
 
 
+def _add(batch: str, folders: dict[str, list[str]], name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write a table's new rows with a batch; return them as written, and how many."""
+    path = f"{batch}/{name}"
+    count = write_table(rows, path)
+    if count:
+        folders[name] = [*folders.get(name, []), path]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+
 def _not_loaded(feed: DataFrame, loaded: DataFrame | None) -> DataFrame:
     """The feed without lines that an earlier load took in."""
     if loaded is None:
@@ -239,7 +253,45 @@ def _new_ids(new_rows: DataFrame, order_by: list, id_col: str, existing: DataFra
     return assign_dense_ids(new_rows, order_by, id_col).withColumn(id_col, F.col(id_col) + F.lit(top))
 
 
-def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, out_dir: str) -> DataFrame:
+def _add_sums(batch: str, folders: dict[str, list[str]], new_lines: DataFrame, old_lines: DataFrame, products: DataFrame) -> None:
+    """Add a batch's order lines to the daily sums; the first time, all lines.
+
+    Lines without a product wait aside.  Once a batch brings their product they are
+    added as well: they were counted before, but had no amount.
+    """
+    known = products.select("product_id")
+    waiting = new_lines.limit(0)
+    if DAILY_SUMS not in folders:
+        new_lines = new_lines.unionByName(old_lines)
+    elif UNPRICED in folders:
+        waiting = new_lines.sparkSession.read.schema(new_lines.schema).parquet(*folders[UNPRICED])
+    counted = new_lines.withColumn("_new", F.lit(1)).unionByName(waiting.join(known, "product_id", "left_semi").withColumn("_new", F.lit(0)))
+    _add(batch, folders, DAILY_SUMS, reports.daily_sums(counted, products, F.col("_new")))
+    folders.pop(UNPRICED, None)
+    _add(batch, folders, UNPRICED, new_lines.unionByName(waiting).join(known, "product_id", "left_anti").select(*new_lines.columns))
+
+
+def run_merge_and_report(spark: SparkSession, feed: DataFrame, store_dir: str, out_dir: str, reports_dir: str, name: str) -> DataFrame:
+    """Merge a feed into the store and write the eleven reports from sums that the merge adds to.
+
+    Returns each report's row count and the total of its amounts.
+    """
+    run_incremental_load(spark, feed, store_dir, out_dir, keep_sums=True)
+    store, _ = open_store(spark, out_dir)
+    kept = _folders(spark, out_dir).get(DAILY_SUMS)
+    sums = spark.read.parquet(*kept) if kept else None
+    counts = {r["report"]: r["rows"] for r in run_report_suite(spark, store, reports_dir, name, sums=sums).collect()}
+    totals = []
+    for report in counts:
+        written = spark.read.parquet(f"{reports_dir}/{report}")
+        amount = next((c for c in written.columns if c in ("Total", "CountryTotal")), None)
+        total = F.lit(None) if amount is None else F.sum(F.col(amount).cast("decimal(38,2)"))
+        totals.append(written.agg(F.lit(report).alias("report"), total.cast("double").alias("total")))
+    found = {r["report"]: r["total"] for r in reduce(DataFrame.unionByName, totals).collect()}
+    return spark.createDataFrame([(r, n, found[r]) for r, n in counts.items()], "report string, rows bigint, total double")
+
+
+def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, out_dir: str, keep_sums: bool = False) -> DataFrame:
     """Merge a feed as a new batch into the store at ``store_dir``, publishing to ``out_dir``.
 
     Existing rows keep their ids and values, except that a category in the
@@ -249,7 +301,8 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     against the merged tables.  Lines merged before are skipped, so a repeated
     batch adds nothing and a file that goes on later loses nothing.  Rejected
     lines are quarantined with the batch.  Only new rows are written, and the
-    small category table.
+    small category table.  With ``keep_sums``, or if the store has them, the sums
+    that reports read are published with the tables.
     """
     read = _folders(spark, store_dir)
     folders = dict(read)
@@ -259,12 +312,8 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     added: dict[str, int] = {}
 
     def add(name: str, rows: DataFrame) -> DataFrame:
-        """Write a table's new rows; return them as written."""
-        path = f"{batch}/{name}"
-        added[name] = write_table(rows, path)
-        if added[name]:
-            folders[name] = [*folders.get(name, []), path]
-        return spark.read.schema(rows.schema).parquet(path)
+        written, added[name] = _add(batch, folders, name, rows)
+        return written
 
     new_regions = accepted.select("region").distinct().join(base.region_dim, "region", "left_anti")
     regions = base.region_dim.unionByName(add("region_dim", _new_ids(new_regions, ["region"], "region_id", base.region_dim)
@@ -303,8 +352,10 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, store_dir: str, o
     new_customers = split.withColumn("customer_id", F.col("customer_id") + F.lit(top_customer))
     add("customer_dim", new_customers.select(*normalize.CUSTOMER_COLUMNS))
     top_order = base.order_detail.agg(F.max("order_id")).first()[0] or 0
-    add("order_detail", normalize.build_order_detail(bought, new_customers, products)
-        .withColumn("order_id", F.col("order_id") + F.lit(top_order)))
+    new_lines = add("order_detail", normalize.build_order_detail(bought, new_customers, products)
+                    .withColumn("order_id", F.col("order_id") + F.lit(top_order)))
+    if keep_sums or DAILY_SUMS in folders:
+        _add_sums(batch, folders, new_lines, base.order_detail, products)
 
     add(LOADED_LINES, parsed.select("feed_file", "line_no"))
     write_table(feedplan.rejected_lines(parsed), f"{batch}/_rejected_lines")
@@ -368,8 +419,10 @@ def run_strict_order_load(spark: SparkSession, feed: DataFrame, store_dir: str,
     resolved = required(bought.join(lines, ["feed_file", "line_no"]), products, "product_name", "product_id", "product")
     orders = _new_ids(resolved.select("feed_file", "line_no", "pos", "customer_id", "product_id", "order_date", "quantity"),
                       ["customer_id", "feed_file", "line_no", "pos"], "order_id", base.order_detail)
-    added = write_table(orders.select("order_id", "customer_id", "product_id", "order_date", "quantity"), f"{batch}/order_detail")
-    write_table(parsed.select("feed_file", "line_no"), f"{batch}/{LOADED_LINES}")
-    folders = {**read, **{name: [*read.get(name, []), f"{batch}/{name}"] for name in ("order_detail", LOADED_LINES)}}
+    folders = dict(read)
+    lines, added = _add(batch, folders, "order_detail", orders.select("order_id", "customer_id", "product_id", "order_date", "quantity"))
+    _add(batch, folders, LOADED_LINES, parsed.select("feed_file", "line_no"))
+    if DAILY_SUMS in folders:
+        _add_sums(batch, folders, lines, base.order_detail, base.product_dim)
     _publish(spark, store_dir, out_dir, read, folders)
     return added

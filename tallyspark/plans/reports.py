@@ -13,7 +13,7 @@ join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import dates, money
@@ -46,6 +46,30 @@ def sales_by_customer(store: Store, *keys, extra: dict | None = None) -> DataFra
     return grouped.groupBy("customer_id", *keys).agg(*aggs)
 
 
+def daily_sums(lines: DataFrame, product_dim: DataFrame, count: Column | None = None) -> DataFrame:
+    """Order lines added up per customer and day: all that the reports over all customers need.
+
+    ``lines`` counts all of them, ``priced`` those with a product; ``amount``
+    is their exact sum and ``rounded`` the sum of amounts rounded line by line.
+    Sums of several batches may be put together: reports add them up.
+    """
+    prices = product_dim.select("product_id", money.price("unit_price").alias("price"))
+    amount = money.amount("price", "quantity")
+    return lines.join(prices, "product_id", "left").groupBy("customer_id", "order_date").agg(
+        F.sum(F.lit(1) if count is None else count).cast("long").alias("lines"), F.count(amount).alias("priced"),
+        F.sum(amount).alias("amount"), F.sum(F.round(amount, 0)).alias("rounded"))
+
+
+def _priced(store: Store, sums: DataFrame | None) -> DataFrame:
+    """Rows with ``customer_id``, ``order_date`` and ``amount``: priced lines, or what they add up to per day."""
+    return priced_lines(store) if sums is None else sums.where("priced > 0")
+
+
+def _geo_totals(store: Store, sums: DataFrame | None) -> DataFrame:
+    per = _priced(store, sums).groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+    return per.join(customer_geography(store), "customer_id")
+
+
 def geo_sales(store: Store, *keys, extra: dict | None = None) -> DataFrame:
     """Per-customer sums of priced lines joined to country and region."""
     return sales_by_customer(store, *keys, extra=extra).join(customer_geography(store), "customer_id")
@@ -91,54 +115,57 @@ def customer_total(store: Store, name: str) -> DataFrame:
         money.rounded(total, 2).alias("Total"))
 
 
-def customer_totals(store: Store) -> DataFrame:
+# The reports below cover all customers.  Given the ``sums`` of ``daily_sums``, they
+# read those instead of the order lines.
+
+def customer_totals(store: Store, sums: DataFrame | None = None) -> DataFrame:
     """Spend per customer id, named by the customer's full name."""
-    per = sales_by_customer(store)
+    per = _priced(store, sums).groupBy("customer_id").agg(F.sum("amount").alias("amount"))
     names = store.customer_dim.select("customer_id", full_name("first_name", "last_name").alias("Name"))
     return per.join(names, "customer_id").select(
         "Name", money.rounded("amount", 2).alias("Total"), "customer_id"
     ).orderBy(F.desc("Total"), "customer_id").drop("customer_id")
 
 
-def region_totals(store: Store) -> DataFrame:
-    return geo_sales(store).groupBy(F.col("region").alias("Region")).agg(
+def region_totals(store: Store, sums: DataFrame | None = None) -> DataFrame:
+    return _geo_totals(store, sums).groupBy(F.col("region").alias("Region")).agg(
         money.rounded(F.sum("amount"), 2).alias("Total")).orderBy(F.desc("Total"), "Region")
 
 
-def country_totals(store: Store) -> DataFrame:
-    return geo_sales(store).groupBy(F.col("country").alias("Country")).agg(
+def country_totals(store: Store, sums: DataFrame | None = None) -> DataFrame:
+    return _geo_totals(store, sums).groupBy(F.col("country").alias("Country")).agg(
         money.rounded(F.sum("amount"), 0).alias("CountryTotal")).orderBy(F.desc("CountryTotal"), "Country")
 
 
-def country_rank_in_region(store: Store) -> DataFrame:
+def country_rank_in_region(store: Store, sums: DataFrame | None = None) -> DataFrame:
     """Dense rank of countries by rounded revenue within their region.
 
     The window's partitions hold one region's countries, a few dozen rows.
     """
-    totals = geo_sales(store).groupBy(F.col("region").alias("Region"), F.col("country").alias("Country")) \
+    totals = _geo_totals(store, sums).groupBy(F.col("region").alias("Region"), F.col("country").alias("Country")) \
         .agg(money.rounded(F.sum("amount"), 0).alias("CountryTotal"))
     rank = F.dense_rank().over(Window.partitionBy("Region").orderBy(F.desc("CountryTotal")))
     return totals.withColumn("CountryRegionalRank", rank.cast("long")).orderBy("Region", "CountryRegionalRank", "Country")
 
 
-def top_country_per_region(store: Store) -> DataFrame:
-    return country_rank_in_region(store).where(F.col("CountryRegionalRank") == 1)
+def top_country_per_region(store: Store, sums: DataFrame | None = None) -> DataFrame:
+    return country_rank_in_region(store, sums).where(F.col("CountryRegionalRank") == 1)
 
 
-def _quarterly_totals(store: Store) -> DataFrame:
-    return priced_lines(store).groupBy(
+def _quarterly_totals(store: Store, sums: DataFrame | None = None) -> DataFrame:
+    return _priced(store, sums).groupBy(
         dates.quarter_label("order_date").alias("Quarter"),
         dates.year("order_date").alias("Year"),
         F.col("customer_id").alias("CustomerID"),
     ).agg(money.rounded(F.sum("amount"), 0).alias("Total"))
 
 
-def customer_quarterly_sales(store: Store) -> DataFrame:
+def customer_quarterly_sales(store: Store, sums: DataFrame | None = None) -> DataFrame:
     """Spend per customer id per calendar quarter; customers are not looked up."""
-    return _quarterly_totals(store).orderBy("Year", "Quarter", "CustomerID")
+    return _quarterly_totals(store, sums).orderBy("Year", "Quarter", "CustomerID")
 
 
-def top_customers_per_quarter(store: Store, n: int = 5) -> DataFrame:
+def top_customers_per_quarter(store: Store, sums: DataFrame | None = None, n: int = 5) -> DataFrame:
     """Best ``n`` customers per quarter by rounded spend, gapped ranks, ties kept.
 
     A rank filter lets Spark cut each quarter to its top rows inside every
@@ -146,20 +173,21 @@ def top_customers_per_quarter(store: Store, n: int = 5) -> DataFrame:
     customers never gather in one task.
     """
     rank = F.rank().over(Window.partitionBy("Year", "Quarter").orderBy(F.desc("Total")))
-    return _quarterly_totals(store).withColumn("CustomerRank", rank.cast("long")) \
+    return _quarterly_totals(store, sums).withColumn("CustomerRank", rank.cast("long")) \
         .where(F.col("CustomerRank") <= n).orderBy("Year", "Quarter", "CustomerRank", "CustomerID")
 
 
-def monthly_sales_rank(store: Store) -> DataFrame:
+def monthly_sales_rank(store: Store, sums: DataFrame | None = None) -> DataFrame:
     """Calendar months ranked by sales pooled over years; lines rounded first."""
-    per_month = priced_lines(store).groupBy(dates.month_name("order_date").alias("Month")).agg(
-        F.sum(F.round("amount", 0)).cast("double").alias("Total"))
+    rounded = F.round("amount", 0) if sums is None else F.col("rounded")
+    per_month = _priced(store, sums).groupBy(dates.month_name("order_date").alias("Month")).agg(
+        F.sum(rounded).cast("double").alias("Total"))
     # At most twelve rows reach this window.
     rank = F.rank().over(Window.orderBy(F.desc("Total")))
     return per_month.withColumn("TotalRank", rank.cast("long"))
 
 
-def max_days_without_order(store: Store) -> DataFrame:
+def max_days_without_order(store: Store, sums: DataFrame | None = None) -> DataFrame:
     """Each customer's longest gap between consecutive order lines.
 
     Lines of one day are reduced to one row with their count first: a gap
@@ -167,7 +195,8 @@ def max_days_without_order(store: Store) -> DataFrame:
     between consecutive distinct dates.  A customer's window then holds at
     most one row per calendar day, however many lines the customer has.
     """
-    days = store.order_detail.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    lines = store.order_detail.withColumn("lines", F.lit(1)) if sums is None else sums
+    days = lines.groupBy("customer_id", "order_date").agg(F.sum("lines").alias("n"))
     prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     days = days.withColumn("prev", prev)
     # A first day with several lines holds a zero gap to itself.

@@ -115,3 +115,69 @@ def test_a_file_that_goes_on_later_is_merged_in_full(spark, sf_small):
     assert merged.order_detail.count() == rest["order_detail"]["rows_after"]
     files = {f.rsplit("/", 2)[-2] for f in merged.order_detail.inputFiles()}
     assert "order_detail" in files and any(f.startswith(sf_small) or sf_small in f for f in merged.order_detail.inputFiles())
+
+
+def test_reports_from_kept_sums_equal_a_full_run(spark, sf_small):
+    """In two batches, with old lines whose customer or product comes only with a later one."""
+    feed = jobs._feed(spark, sf_small)
+    base = load_store(spark, sf_small)
+    folder = scratch_path(spark, "test-sums")
+    top_customer, top_product = (df.agg(F.max(c)).first()[0] for df, c in ((base.customer_dim, "customer_id"), (base.product_dim, "product_id")))
+    early = base.order_detail.limit(40).select(
+        (F.col("order_id") + 10**9).alias("order_id"), (F.col("customer_id") % 7 + top_customer + 1).alias("customer_id"),
+        (F.col("product_id") % 3 + top_product + 1).alias("product_id"), "order_date", "quantity")
+    for name, df in {**base.tables(), "order_detail": base.order_detail.unionByName(early)}.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    out = f"{folder}/merged"
+    loads.run_incremental_load(spark, feed.where("line_no % 2 = 0"), folder, out, keep_sums=True)
+    got = {r["report"]: r for r in loads.run_merge_and_report(spark, feed, out, out, f"{out}-reports", jobs.COUNTER_ACCOUNT).collect()}
+    merged, _ = loads.open_store(spark, out)
+    for name, df in loads.report_frames(merged, jobs.COUNTER_ACCOUNT).items():
+        want = sorted(df.collect(), key=str)
+        assert sorted(spark.read.parquet(f"{out}-reports/{name}").select(*df.columns).collect(), key=str) == want, name
+        assert got[name]["rows"] == len(want)
+    assert got["max_days_without_order"]["total"] is None and got["region_totals"]["total"] > 0
+
+
+def test_strict_load_appends_all_or_nothing(spark, sf_small):
+    feed = jobs._feed(spark, sf_small)
+    before = load_store(spark, sf_small).order_detail.count()
+    out = scratch_path(spark, "test-strict")
+    with pytest.raises(loads.UnknownKeys, match="unknown (category|customer|product) '.+', first in .+ line"):
+        loads.run_strict_order_load(spark, feed, sf_small, out)
+    assert loads._folders(spark, out)["order_detail"] == [f"{out}/order_detail.parquet"]  # nothing published
+
+    # Once the feed has been merged, the store knows every name.  Files under new names bring new purchases.
+    loads.run_incremental_load(spark, feed, sf_small, out, keep_sums=True)
+    more = feed.withColumn("feed_file", F.concat(F.lit("more_"), "feed_file"))
+    added = loads.run_strict_order_load(spark, more, out, out)
+    store, _ = loads.open_store(spark, out)
+    lines = jobs.feed_lines(spark, sf_small).count()
+    assert added == lines and store.order_detail.count() == before + 2 * lines
+    assert store.order_detail.select("order_id").distinct().count() == before + 2 * lines
+    sums = spark.read.parquet(*loads._folders(spark, out)[loads.DAILY_SUMS])
+    assert sums.agg(F.sum("lines")).first()[0] == before + 2 * lines
+    assert loads.run_strict_order_load(spark, more, out, out) == 0
+
+
+def test_unknown_keys_stop_a_build(spark, sf_small):
+    _, accepted, bought = normalize.prepare_feed(jobs._feed(spark, sf_small))
+    categories = normalize.build_product_category(bought)
+    gone = categories.orderBy("category").first()["category"]
+    with pytest.raises(Exception, match=f"unknown category: {gone}"):
+        normalize.build_product(bought, categories.where(F.col("category") != gone)).count()
+
+
+def test_a_load_does_not_publish_over_another(spark, sf_small, monkeypatch):
+    feed = jobs._feed(spark, sf_small)
+    out = scratch_path(spark, "test-two-loads")
+    loads.run_incremental_load(spark, feed.where("line_no % 3 = 0"), sf_small, out)
+    publish = loads._publish
+
+    def late(*args):
+        monkeypatch.setattr(loads, "_publish", publish)
+        loads.run_incremental_load(spark, feed.where("line_no % 3 = 1"), out, out)
+        publish(*args)
+    monkeypatch.setattr(loads, "_publish", late)
+    with pytest.raises(RuntimeError, match="another load has changed"):
+        loads.run_incremental_load(spark, feed, out, out)
