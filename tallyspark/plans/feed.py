@@ -34,6 +34,24 @@ ITEM_LISTS = {
 }
 
 
+def data_rows(feed: DataFrame) -> DataFrame:
+    """Raw rows without header rows and blank lines."""
+    blank = strip_ws(F.coalesce(F.col("name"), F.lit(""))) == ""
+    for c in FEED_TEXT_FIELDS:
+        if c != "name":
+            blank = blank & F.col(c).isNull()
+    return feed.where((F.col("line_no") != 0) & ~blank)
+
+
+def cleaned(rows: DataFrame) -> DataFrame:
+    """The columns of a data line, without nulls and outer white space."""
+    texts = {c: F.coalesce(F.col(c), F.lit("")) for c in FEED_TEXT_FIELDS}
+    texts["name"] = strip_ws(texts["name"])
+    texts["order_dates"] = rstrip_ws(texts["order_dates"])
+    return rows.select("feed_file", F.col("line_no").cast("long").alias("line_no"), "received_at",
+                       *[text.alias(c) for c, text in texts.items()])
+
+
 def feed_scan(feed: DataFrame) -> DataFrame:
     """One row per data line, in feed order (feed_file, then line_no).
 
@@ -41,22 +59,8 @@ def feed_scan(feed: DataFrame) -> DataFrame:
     The window below ranks copies of one line only, so its partitions hold
     a handful of rows each whatever the size of the feed.
     """
-    others = [c for c in FEED_TEXT_FIELDS if c != "name"]
-    blank = strip_ws(F.coalesce(F.col("name"), F.lit(""))) == ""
-    for c in others:
-        blank = blank & F.col(c).isNull()
-    data = feed.where((F.col("line_no") != 0) & ~blank)
     first_copy = Window.partitionBy("feed_file", "line_no").orderBy("received_at")
-    kept = data.withColumn("_copy", F.row_number().over(first_copy)).where(F.col("_copy") == 1)
-    cleaned = {c: F.coalesce(F.col(c), F.lit("")) for c in FEED_TEXT_FIELDS}
-    cleaned["name"] = strip_ws(F.coalesce(F.col("name"), F.lit("")))
-    cleaned["order_dates"] = rstrip_ws(F.coalesce(F.col("order_dates"), F.lit("")))
-    return kept.select(
-        "feed_file",
-        F.col("line_no").cast("long").alias("line_no"),
-        "received_at",
-        *[cleaned[c].alias(c) for c in FEED_TEXT_FIELDS],
-    )
+    return cleaned(data_rows(feed).withColumn("_copy", F.row_number().over(first_copy)).where(F.col("_copy") == 1))
 
 
 def _faults_at(item: Column, i: Column) -> Column:

@@ -12,8 +12,8 @@ which files each micro-batch took.  Every micro-batch:
 * checks the new lines and writes, each under ``batch_id=<n>``: the kept
   lines, the accepted purchases, the quarantined faults, and small per-batch
   increments of the monitoring counts (intake per hour, revenue per region
-  and day, spend per customer name, lateness per arrival day, units per
-  product and arrival day, line counts per file) plus the files whose
+  and day, lateness per arrival day, units per product and arrival day, line
+  counts per file) plus the files whose
   rejected share crossed the alert threshold.
 
 Each output of batch n is written to its own partition in replace mode, so
@@ -107,9 +107,6 @@ def _write_increments(spark: SparkSession, lines: DataFrame, bought: DataFrame,
     increments = {
         "region_revenue": bought.groupBy("region", "order_date").agg(
             F.count(F.lit(1)).alias("purchases"), F.sum(amount).alias("amount")),
-        "customer_spend": bought.groupBy("name").agg(
-            F.count_distinct("feed_file", "line_no").alias("lines"), F.count(F.lit(1)).alias("purchases"),
-            F.sum(amount).alias("amount"), F.max("order_date").alias("last_order_date")),
         "late_purchases": bought.groupBy(received.alias("received_date")).agg(
             F.count(F.lit(1)).alias("purchases"), F.count_if(late_days > 7).alias("late"),
             F.max(late_days).alias("max_days_late")),
@@ -195,14 +192,6 @@ def region_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     ).orderBy("region", "order_date")
 
 
-def customer_running_total(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Lines, purchases, spend and last order date per customer name."""
-    return _table(spark, out_dir, "customer_spend").groupBy("name").agg(
-        F.sum("lines").cast("long").alias("lines"), F.sum("purchases").cast("long").alias("purchases"),
-        money.rounded(F.sum("amount"), 2).alias("spend"), F.max("last_order_date").alias("last_order_date")
-    ).orderBy("name")
-
-
 def late_purchases(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per arrival day: purchases, those more than seven days late, and the largest delay."""
     return _table(spark, out_dir, "late_purchases").groupBy("received_date").agg(

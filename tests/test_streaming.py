@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark import jobs
 from tallyspark.model import FEED_HEADER, FEED_SCHEMA
 from tallyspark.plans import feed as feedplan
-from tallyspark.streaming import feed_ingest
+from tallyspark.streaming import customer_totals, feed_ingest
 
 
 def _land(spark, rows, folder, name, minute):
@@ -87,8 +87,9 @@ def test_ingest_is_exactly_once_across_restarts_and_failures(spark):
         out = _run(spark, tempfile.mkdtemp(prefix="stream-"), batches_of, fail_batch)
         got = feed_ingest.ingested_purchases(spark, out)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        customer_totals.run_customer_totals(spark, out, os.path.join(os.path.dirname(out), "totals"))
         spend = {r["name"]: (r["lines"], r["purchases"], r["spend"])
-                 for r in feed_ingest.customer_running_total(spark, out).collect()}
+                 for r in customer_totals.latest_totals(spark, out).collect()}
         assert spend == {"Zoe Park": (2, 2, 6.25), "Li Wei": (1, 2, 10.5)}
         q = {r["feed_file"]: r["reason"] for r in feed_ingest.quarantined(spark, out).collect()}
         assert q == {"b.tsv": "bad_price"}
@@ -122,3 +123,19 @@ def test_stream_on_the_odd_tables_equals_batch(spark, data_root):
     got = feed_ingest.ingested_purchases(spark, out)
     expected = feedplan.feed_lines(feed)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_totals_touch_only_the_names_of_a_batch(spark):
+    out, state = tempfile.mkdtemp(prefix="stream-totals-"), tempfile.mkdtemp(prefix="stream-totals-state-")
+    at = dt.datetime(2024, 1, 1)
+
+    def buy(batch, *names):
+        rows = [(f"{batch}.tsv", i + 1, 0, name, 2.5, 2, at.date(), at) for i, name in enumerate(names)]
+        spark.createDataFrame(rows, customer_totals.PURCHASES).write.parquet(f"{out}/purchases/batch_id={batch}")
+        customer_totals.run_customer_totals(spark, out, state)
+    buy(0, "Ada", "Bo", "Ada")
+    buy(1, "Bo")
+    written = spark.read.parquet(f"{out}/customer_totals")
+    last = written.agg(F.max("batch_id")).first()[0]
+    assert [(r["name"], r["lines"]) for r in written.where(F.col("batch_id") == last).collect()] == [("Bo", 2)]
+    assert {r["name"]: r["spend"] for r in customer_totals.latest_totals(spark, out).collect()} == {"Ada": 10.0, "Bo": 10.0}
