@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from tallyspark.operators.dense_ids import running_total
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space that are cut out before the pattern sees the text: it gives up on those of about a million.
+LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 _encoders: dict[int, object] = {}
 
 
@@ -32,6 +35,20 @@ def _encoder(ranks: bytes):
     return _encoders[key]
 
 
+def count_tokens(encoder, text: str) -> int:
+    """Tokens of a whole text, however long its runs of one character are.
+
+    The pattern makes one piece of a run of white space, but leaves its last
+    character to the word that follows; cutting there gives the same tokens.
+    """
+    total = done = 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoder.encode_ordinary(text[done:run.start()])) + len(encoder._encode_single_piece(text[run.start():end].encode()))
+        done = end
+    return total + len(encoder.encode_ordinary(text[done:]))
+
+
 def with_token_count(docs: DataFrame, text_col: str = "text", rank_file: str | None = None) -> DataFrame:
     """``n_tokens`` of every row's whole text; null and empty texts have none."""
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -39,9 +56,9 @@ def with_token_count(docs: DataFrame, text_col: str = "text", rank_file: str | N
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_ordinary
+        encoder = _encoder(ranks.value)
         for batch in batches:
-            lengths = [len(encode(x.as_py())) if x.is_valid else 0 for x in batch.column(0)]
+            lengths = [count_tokens(encoder, x.as_py()) if x.is_valid else 0 for x in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
     return docs.select(text_col).mapInArrow(count, "n_tokens bigint")
 
