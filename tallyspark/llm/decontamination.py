@@ -24,6 +24,8 @@ from tallyspark.llm.fingerprints import row_count
 
 SEED_WORDS = 3
 MIN_SCORE = 0.4
+# So many words at least must match, of shorter items nine tenths: a phrase like "what is the" is no copy.
+MIN_WORDS, MOST_ASKED = 6, 0.9
 BLOCK_ITEMS = 20_000  # a few million words: some tens of megabytes in a task
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -78,6 +80,11 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best / (MATCH * max(1, len(item)))
 
 
+def least_score(words: int, min_score: float) -> float:
+    """The score that a copy of an item of ``words`` words must reach."""
+    return max(min_score, min(MOST_ASKED, MIN_WORDS / max(1, words)))
+
+
 def promising(item: np.ndarray, passages: np.ndarray, min_score: float) -> np.ndarray:
     """Rows of ``passages`` that may align with a score of ``min_score``: as if every word of the item matched wherever it stands."""
     gain = np.cumsum(np.where(np.isin(passages, item), MATCH, np.maximum(MISMATCH, GAP)), axis=1)
@@ -116,9 +123,10 @@ def _aligned(items: Items, words: int, min_score: float):
                     block = np.zeros((len(some), max(len(p) for _, p in some)), np.uint64)
                     for j, (_, p) in enumerate(some):
                         block[j, :len(p)] = p
-                    near = promising(items.words[i], block, min_score)
+                    least = least_score(len(items.words[i]), min_score)
+                    near = promising(items.words[i], block, least)
                     best = align(items.words[i], block[near])
-                    keep = best >= min_score
+                    keep = best >= least
                     rows += [some[j][0] for j in near[keep]]
                     which += [i] * int(keep.sum())
                     scores += best[keep].tolist()
@@ -133,7 +141,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Each document with each benchmark item it copies, and the alignment ``score``.
 
     A score of 1 is a full copy in any case, spacing and punctuation; 0.4, the least
-    reported, is about two fifths of the words replaced.  Items
+    reported, is about two fifths of the words replaced.  Short items ask for
+    more, as six of their words at least must match (see ``least_score``).  Items
     of fewer than ``words`` words match only a text that is nothing else.
     Null and empty texts and items match nothing.
     """
