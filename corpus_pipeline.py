@@ -2,10 +2,10 @@
 
 Toxic documents go, then copies, near copies and benchmark leaks, and the rest
 is mixed to the sources' target weights.  Each stage reads what the one before
-wrote.  ``run`` numbers the rows first, so each stays or goes by its own text,
-also if it has no id or shares it.  A stage that gets documents without these
-numbers knows them by ``doc_id``: rows that repeat one stay or go together, and
-rows without one stay.
+wrote.  ``run`` numbers the rows first, by id and text, so each stays or goes by
+its own text, also if it has no id or shares it, and however the input is cut
+into files.  A stage that gets documents without these numbers knows them by
+``doc_id``: rows that repeat one stay or go together, and rows without one stay.
 """
 
 from __future__ import annotations
@@ -17,13 +17,20 @@ from tallyspark.llm import decontamination, exact_dedup, jaccard_join, mixing, t
 from tallyspark.llm.staging import staged
 
 
-ROW = "_row"
+ROW = "_corpus_row"
 
 
 def _key(docs: DataFrame) -> str:
     return ROW if ROW in docs.columns else "doc_id"
 
 
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores after it as long as ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(_key(docs)), _key(docs), "left_anti")
 
@@ -52,14 +59,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix itself: a row per copy taken, numbered by ``copy``; a source's last one is cut to fit."""
-    plan = mixing.mix(docs, _key(docs)).where("taken > 0").groupBy(F.col(_key(docs)).alias("_id")) \
-        .agg(F.max(F.struct("copies", "part")).alias("take"))
-    copies = F.sequence(F.lit(1), (F.col("take.copies") + F.when(F.col("take.part") > 0, 1).otherwise(0)).cast("int"))
-    rows = docs.join(plan, F.col(_key(docs)).eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(copies))
-    cut = F.col("copy") > F.col("take.copies")
-    rows = rows.withColumn("text", F.when(cut, mixing.first_words("text", "take.part")).otherwise(F.col("text")))
-    return rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns, "copy")
+    """The mix itself: a row per copy taken, numbered by ``copy`` (``copy_`` if there is such a column); a source's last one is cut to fit."""
+    key, take, copy = (_free(name, docs) for name in ("mix_key", "mix_take", "copy"))
+    # By now the texts differ, so a hash of them orders the documents at random, but always in the same way.
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text") if ROW in docs.columns else F.col("doc_id"))
+    plan = mixing.mix(keyed, key).where("taken > 0").groupBy(F.col(key).alias(take)) \
+        .agg(F.max(F.struct("copies", "part")).alias("plan")).select(F.struct(F.col(take).alias("id"), "plan").alias(take))
+    copies, part = F.col(f"{take}.plan.copies"), F.col(f"{take}.plan.part")
+    rows = keyed.join(plan, F.col(key).eqNullSafe(F.col(f"{take}.id"))) \
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), (copies + F.when(part > 0, 1).otherwise(0)).cast("int"))))
+    cut = F.col(copy) > copies
+    rows = rows.withColumn("text", F.when(cut, mixing.first_words("text", f"{take}.plan.part")).otherwise(F.col("text")))
+    return rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns, copy)
 
 
 STAGES = [
@@ -74,7 +85,9 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    docs = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    content = F.xxhash64("doc_id", "text")
+    ordered = docs.repartitionByRange(F.asc_nulls_last("doc_id"), content).sortWithinPartitions(F.asc_nulls_last("doc_id"), content)
+    docs = staged(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs.drop(ROW)
