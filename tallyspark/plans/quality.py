@@ -132,9 +132,10 @@ def feed_file_summary(feed: DataFrame) -> DataFrame:
 def duplicate_order_lines(store: Store) -> DataFrame:
     """(customer, product, date, quantity) held by several order lines."""
     keys = ["customer_id", "product_id", "order_date", "quantity"]
-    per = store.order_detail.groupBy(*keys).agg(F.collect_list("order_id").alias("_ids"))
-    return per.where(F.size("_ids") >= 2).select(
-        *keys, F.size("_ids").cast("long").alias("copies"), F.array_sort("_ids").alias("order_ids")).orderBy(*keys)
+    # Few keys repeat: only their ids are listed.
+    repeated = store.order_detail.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return store.order_detail.join(repeated, keys).groupBy(*keys, "copies") \
+        .agg(F.array_sort(F.collect_list("order_id")).alias("order_ids")).orderBy(*keys)
 
 
 def with_missing(store: Store) -> DataFrame:
@@ -195,11 +196,43 @@ def non_normalized_names(customer_dim: DataFrame) -> DataFrame:
         .orderBy("customer_id", "issue")
 
 
+def order_line_checks(store: Store) -> DataFrame:
+    """Per range of order ids, from one scan: rows, distinct ids, rows with a null, and unmatched customers and products.
+
+    A bitmap per range tells how many distinct ids it holds.
+    """
+    lines = store.order_detail
+    known = lambda df, key, mark: df.select(key).distinct().withColumn(mark, F.lit(True))
+    marked = lines.join(known(store.product_dim, "product_id", "_p"), "product_id", "left") \
+        .join(known(store.customer_dim, "customer_id", "_c"), "customer_id", "left")
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in lines.columns])
+    return marked.groupBy(F.bitmap_bucket_number("order_id").alias("range")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("order_id"))).alias("ids"),
+        F.count_if(any_null).alias("nulls"), F.count_if(F.col("_c").isNull() & F.col("customer_id").isNotNull()).alias("fk:customer_id"),
+        F.count_if(F.col("_p").isNull() & F.col("product_id").isNotNull()).alias("fk:product_id"))
+
+
+def _order_line_violations(store: Store) -> list[tuple[str, str, int]]:
+    ranges = order_line_checks(store).withColumn("crowded", F.col("rows") > F.col("ids"))
+    fks = ["fk:customer_id", "fk:product_id"]
+    total = ranges.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("nulls", *fks)],
+                       F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded")).first()
+    # Ids are looked at one by one only if some range holds fewer of them than rows.
+    repeated = 0
+    if total["crowded"]:
+        copies = store.order_detail.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        repeated = copies.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return [("order_detail", "pk_unique", repeated), ("order_detail", "not_null", total["nulls"]), *[("order_detail", c, total[c]) for c in fks]]
+
+
 def integrity_audit(store: Store) -> DataFrame:
     """Primary-key, not-null and foreign-key violations per table and rule."""
     tables = store.tables()
-    parts = []
+    parts = [store.order_detail.sparkSession.createDataFrame(
+        _order_line_violations(store), "table_name string, rule string, violations bigint")]
     for name, (schema, pk) in STORE_TABLES.items():
+        if name == "order_detail":
+            continue
         df = tables[name]
         any_null = reduce(lambda a, b: a | b, [F.col(f.name).isNull() for f in schema])
         per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"))
@@ -210,6 +243,8 @@ def integrity_audit(store: Store) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), F.stack(
             F.lit(2), F.lit("pk_unique"), F.col("repeated"), F.lit("not_null"), F.col("nulls")).alias("rule", "violations")))
     for child, col, parent, pcol in FOREIGN_KEYS:
+        if child == "order_detail":
+            continue
         keys = tables[parent].select(F.col(pcol).alias(col)).distinct()
         missing = tables[child].where(F.col(col).isNotNull()).join(keys, col, "left_anti") \
             .agg(F.count(F.lit(1)).cast("long").alias("violations")).select(

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tallyspark import jobs
+from tallyspark.model import load_store
+from tallyspark.plans import quality
 from tallyspark.plans.sql import reference_sql
 
 ANALYTICS = [
@@ -42,3 +47,20 @@ def test_quality_matches_reference(spark, sf_mid, name):
 def test_quality_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
+
+
+def test_audit_scans_the_order_lines_once(spark, sf_small):
+    store = load_store(spark, sf_small)
+    plan = quality.order_line_checks(store)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("order_date#") and plan.count("Relation [order_id#") == 1
+
+
+def test_audit_counts_repeated_ids_and_nulls(spark, sf_small):
+    store = load_store(spark, sf_small)
+    lines = store.order_detail
+    odd = lines.where("order_id <= 3").unionByName(lines.where("order_id = 2")).withColumn("order_date", F.expr("nullif(order_date, order_date)"))
+    spoilt = lines.unionByName(odd).withColumn("customer_id", F.when(F.col("order_date").isNull(), -5).otherwise(F.col("customer_id")))
+    count = lambda s: {r["rule"]: r["violations"] for r in quality.integrity_audit(s).where("table_name = 'order_detail'").collect()}
+    before, after = count(store), count(replace(store, order_detail=spoilt))
+    assert after["pk_unique"] == 3 + 4 and after["not_null"] == 4
+    assert after["fk:customer_id"] == before["fk:customer_id"] + 4 and before["pk_unique"] == 0
