@@ -181,18 +181,25 @@ def _links(state: DataFrame, reach: int) -> DataFrame:
 
 
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every id in the lists of a block, once; a block's rows follow each other."""
-    block, ids = None, np.zeros(0, np.int64)
-    row = lambda: pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), pa.array(ids)], ["block", "id"])
+    """Every id in the lists of a block, once, unless a row marked ``met`` has it; a block's rows follow each other, those first."""
+    block, none = None, np.zeros(0, np.int64)
+    met, ids = [none], none
+
+    def row() -> pa.RecordBatch:
+        new = np.setdiff1d(ids, np.concatenate(met))
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(new), block)), pa.array(new)], ["block", "id"])
     for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        cuts = np.flatnonzero(np.diff(blocks)) + 1
+        blocks, before = batch.column("block").to_numpy(), batch.column("met").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(blocks) != 0) | (before[1:] != before[:-1])) + 1
         for s, e in zip([0, *cuts], [*cuts, len(blocks)]) if len(blocks) else ():
             if block is not None and blocks[s] != block:
                 yield row()
-                ids = ids[:0]
-            block = blocks[s]
-            ids = np.union1d(ids, batch.column("ids").slice(s, e - s).flatten().to_numpy())
+                met, ids = [none], none
+            block, held = blocks[s], batch.column("ids").slice(s, e - s).flatten().to_numpy()
+            if before[s]:
+                met.append(held)
+            else:
+                ids = np.union1d(ids, held)
     if block is not None:
         yield row()
 
@@ -200,9 +207,9 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _beyond(asking: DataFrame, links: DataFrame, met: DataFrame) -> DataFrame:
     """``(block, id)`` of the nodes ``asking(block, to)`` names and of those they are linked to, unless the block has met them."""
     via = asking.distinct().join(links.select(F.col("id").alias("to"), F.col("to").alias("next")), "to", "left")
-    known = via.select("block", F.concat(F.array("to"), F.coalesce("next", F.array().cast("array<bigint>"))).alias("ids"))
-    return known.repartition("block").sortWithinPartitions("block").mapInArrow(_named, "block bigint, id bigint") \
-        .join(met, ["block", "id"], "left_anti")
+    known = via.select("block", F.concat(F.array("to"), F.coalesce("next", F.array().cast("array<bigint>"))).alias("ids"), F.lit(False).alias("met"))
+    return known.unionByName(met.select("block", F.array("id").alias("ids"), F.lit(True).alias("met"))) \
+        .repartition("block").sortWithinPartitions("block", F.desc("met")).mapInArrow(_named, "block bigint, id bigint")
 
 
 def build(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", copies: int = 21,
