@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.model import load_store, table_path
 from tallyspark.plans import feed as feedplan
 from tallyspark.plans import (
-    cleaning, customers, explore, keymaps, level_shifts, loads, marketing, normalize, order_layout, quality, reports, returning, sales)
+    cleaning, customers, explore, keymaps, level_shifts, loads, marketing, normalize, order_layout, prospects, quality,
+    recommendations, reports, returning, sales)
 from tallyspark.session import scratch_path
 from tallyspark.sources.feed import read_feed
 from tallyspark.sources.store import read_back, write_table
@@ -268,7 +269,9 @@ sales_level_shifts = _store_job(level_shifts.sales_level_shifts)
 
 customer_churn_risk = _store_job(marketing.customer_churn_risk)
 demographic_segments = _store_job(marketing.demographic_segments)
-product_recommendations = _store_job(marketing.product_recommendations)
+product_recommendations = _store_job(recommendations.product_recommendations)
+campaign_audience = _store_job(prospects.campaign_audience)
+customer_spend_forecast = _store_job(prospects.customer_spend_forecast)
 
 
 def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

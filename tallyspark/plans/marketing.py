@@ -1,4 +1,4 @@
-"""Marketing jobs: customers about to leave, target groups, recommendations and store traffic."""
+"""Marketing jobs: customers about to leave, target groups and store traffic."""
 
 from __future__ import annotations
 
@@ -64,25 +64,6 @@ def demographic_segments(store: Store, levels: int = 3) -> DataFrame:
         best["category"].alias("top_category"))
 
 
-def product_recommendations(store: Store, until: str = "2023-07-01", n: int = 10) -> DataFrame:
-    """The ``n`` most widely bought products that each customer has not bought before ``until``.
-
-    Popularity is the number of distinct customers.  Of that ranking a
-    customer needs no more than ``n`` products beyond those it has, so only
-    that much is compared.  The ranking is as long as the product list.
-    """
-    known = store.order_detail.where(F.col("order_date") < F.lit(until).cast("date")) \
-        .join(store.product_dim.select("product_id"), "product_id", "left_semi") \
-        .groupBy("customer_id").agg(F.collect_set("product_id").alias("_has")).checkpoint(eager=True)
-    buyers = known.select(F.explode("_has").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = store.product_dim.select("product_id").join(buyers, "product_id", "left") \
-        .orderBy(F.desc_nulls_last("buyers"), "product_id")
-    ranking = F.lit([row["product_id"] for row in ranked.collect()]).cast("array<bigint>")
-    new = F.array_except(F.slice(ranking, F.lit(1), F.size("_has") + n), "_has")
-    return known.select("customer_id", F.posexplode(F.slice(new, 1, n)).alias("_pos", "product_id")).select(
-        "customer_id", (F.col("_pos") + 1).cast("long").alias("rank"), "product_id")
-
-
 def store_performance(store: Store, order_store: DataFrame, footfall: DataFrame) -> DataFrame:
     """Sales against visitors per shop and month.
 
