@@ -30,8 +30,8 @@ def _shortened(text: Column) -> Column:
 
 def typing_error_pairs(texts: DataFrame, text: str, within: list[str]) -> DataFrame:
     """``text_a``, ``text_b`` (in this order) of distinct texts one error apart whose ``within`` columns are equal."""
+    # Every text brings a row per character, so neither side of the join is small enough to be sent to all tasks.
     index = texts.select(*within, text).distinct().select(*within, text, F.explode(_shortened(F.col(text))).alias("_cut"))
     a, b = f"{text}_a", f"{text}_b"
-    met = index.withColumnRenamed(text, a).join(index.withColumnRenamed(text, b), [*within, "_cut"]) \
-        .where(F.col(a) < F.col(b)).select(*within, a, b).distinct()
-    return met.where(one_error_apart(F.col(a), F.col(b)))
+    met = index.withColumnRenamed(text, a).hint("merge").join(index.withColumnRenamed(text, b), [*within, "_cut"])
+    return met.where((F.col(a) < F.col(b)) & one_error_apart(F.col(a), F.col(b))).select(*within, a, b).distinct()

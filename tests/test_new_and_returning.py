@@ -40,6 +40,12 @@ def test_typing_errors_against_all_texts_of_an_alphabet(spark):
     assert {(r["name_a"], r["name_b"]) for r in got.collect()} == want
 
 
+def test_shortened_texts_are_not_sent_to_every_task(spark):
+    texts = spark.createDataFrame([(1, "ann"), (1, "anna")], "place int, name string")
+    plan = typing_error_pairs(texts, "name", ["place"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _lines(spark, rows):
     day = dt.date(2020, 1, 1)
     return spark.createDataFrame([(i, c, p, day + dt.timedelta(days=d), 1) for i, (c, p, d) in enumerate(rows)], ORDER_DETAIL_SCHEMA)
