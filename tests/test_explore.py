@@ -94,6 +94,11 @@ def test_similar_customers_against_all_pairs(spark, sf_small):
         assert k[0] < k[1] and truth.get(k, 0.0) >= 0.4 and math.isclose(v, truth[k])
 
 
+def test_pairs_are_judged_where_they_meet(spark, sf_small):
+    plan = jobs.similar_customers(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # no candidate is carried to another join
+
+
 def _key(text: str) -> str:
     return " ".join(unicodedata.normalize("NFC", text).casefold().split())
 
