@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,40 +37,72 @@ def time_to_second_order(store: Store) -> DataFrame:
     return per.select("region", "days", "waiting", "returned", (1 - kept).alias("share_back")).orderBy("region", "days")
 
 
+# A purchase as one number: the product's place, then the day, counted from before the first date there is.
+DAY_BITS, FIRST_DAY = 22, 719_529
+
+
+def _count_followers(batches: Iterator[pd.DataFrame], sequences: list[tuple[int, ...]]) -> Iterator[pd.DataFrame]:
+    """How many customers of the batches follow each sequence of product places.
+
+    Sequences with a common start go through it together.  Only the earliest day on which
+    a customer completes a start matters: every later purchase continues it.
+    """
+    tree: dict = {}
+    for i, sequence in enumerate(sequences):
+        node = tree
+        for item in sequence[:-1]:
+            node = node.setdefault(item, {})
+        node[sequence[-1]] = i
+    counts = np.zeros(len(sequences), np.int64)
+    for batch in batches:
+        n = len(batch)
+        codes = np.concatenate(batch["bought"].to_numpy())
+        owner = np.repeat(np.arange(n), batch["bought"].map(len))
+        days = (1 << DAY_BITS) - 1
+        bought = np.append(np.sort(((codes >> DAY_BITS) * n + owner) << DAY_BITS | codes & days), -1)
+        todo = [(tree, np.arange(n), np.zeros(n, np.int64))]
+        while todo:
+            node, who, done = todo.pop()
+            for item, longer in node.items():
+                wanted = item * n + who
+                at = bought[np.searchsorted(bought[:-1], wanted << DAY_BITS | done, side="right")]
+                follows = at >> DAY_BITS == wanted
+                if not isinstance(longer, dict):
+                    counts[longer] += np.count_nonzero(follows)
+                elif follows.any():
+                    todo.append((longer, who[follows], at[follows] & days))
+    some = np.flatnonzero(counts)
+    yield pd.DataFrame({"sequence": some, "customers": counts[some]})
+
+
 def purchase_sequences(store: Store, least_share: float = 0.01) -> DataFrame:
     """Products that at least ``least_share`` of the customers buy one after the other, on different days.
 
-    Sequences grow by one product at a time.  Of each customer and sequence
-    only the earliest day on which it can be complete matters: every later purchase
-    continues it.  A sequence can only be frequent if its last
-    two products are, so few continuations are tried.  A customer's rows are
-    bounded by the products and sequences, however many lines it has.
+    Sequences grow by one product at a time, and only those are tried whose shorter parts
+    are all frequent.  The tasks count followers, so no customer's sequences are
+    written or shuffled; what comes back is one count per sequence.
     """
-    bought = store.order_detail.groupBy("customer_id", "product_id").agg(F.array_sort(F.collect_set("order_date")).alias("days")) \
-        .checkpoint(eager=True)
-    least = max(1, math.ceil(least_share * bought.select("customer_id").distinct().count() - 1e-9))
-    ones = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-    bought = bought.join(ones.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
-    before = ones.select(F.array("product_id").alias("products"), "customers")
-    followed = bought.select("customer_id", F.array("product_id").alias("products"), F.col("days")[0].alias("done"))
-    pairs, found = None, None
-    while True:
-        tried = followed.withColumn("_last", F.element_at("products", -1))
-        if pairs is not None:
-            tried = tried.join(pairs, "_last")
-        else:
-            tried = tried.withColumn("_next", F.lit(None).cast("bigint"))
-        match = (tried["customer_id"] == bought["customer_id"]) & (F.lit(True) if pairs is None else tried["_next"] == bought["product_id"])
-        grown = tried.join(bought, match).select(
-            tried["customer_id"], F.concat("products", F.array("product_id")).alias("products"),
-            F.array_min(F.filter("days", lambda day: day > F.col("done"))).alias("done")).where("done is not null").checkpoint(eager=True)
-        frequent = grown.groupBy("products").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least).checkpoint(eager=True)
-        rows = frequent.withColumn("_start", F.slice("products", F.lit(1), F.size("products") - 1)).join(
-            before.select(F.col("products").alias("_start"), F.col("customers").alias("_before")), "_start") \
-            .select("products", "customers", (F.col("customers") / F.col("_before")).alias("confidence"))
-        found = rows if found is None else found.unionByName(rows)
-        if frequent.isEmpty():
-            return found.orderBy(F.desc("customers"), "products")
-        if pairs is None:
-            pairs = frequent.select(F.col("products")[0].alias("_last"), F.col("products")[1].alias("_next"))
-        followed, before = grown.join(frequent.select("products"), "products", "left_semi"), frequent
+    lines = store.order_detail
+    least = max(1, math.ceil(least_share * lines.select("customer_id").distinct().count() - 1e-9))
+    ones = lines.select("customer_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("customers")) \
+        .where((F.col("customers") >= least) & F.col("product_id").isNotNull()).orderBy("product_id").collect()
+    products = [r["product_id"] for r in ones]
+    places = lines.sparkSession.createDataFrame(list(enumerate(products)), "place long, product_id long")
+    code = F.shiftleft("place", DAY_BITS) + F.unix_date("order_date") + FIRST_DAY
+    bought = lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL").join(F.broadcast(places), "product_id") \
+        .groupBy("customer_id").agg(F.collect_set(code).alias("bought")).select("bought").checkpoint(eager=True)
+
+    frequent, found = {(i,): r["customers"] for i, r in enumerate(ones)}, []
+    while frequent:
+        by_start = defaultdict(list)
+        for s in frequent:
+            by_start[s[:-1]].append(s[-1])
+        tried = [(*s, item) for s in frequent for item in by_start[s[1:]]
+                 if all((*s[:i], *s[i + 1:], item) in frequent for i in range(len(s)))]
+        counts = bought.mapInPandas(lambda batches, tried=tried: _count_followers(batches, tried), "sequence long, customers long") \
+            .groupBy("sequence").agg(F.sum("customers").alias("customers")).where(F.col("customers") >= least).collect()
+        longer = {tried[r["sequence"]]: r["customers"] for r in counts}
+        found += [([products[i] for i in s], n, n / frequent[s[:-1]]) for s, n in longer.items()]
+        frequent = longer
+    return lines.sparkSession.createDataFrame(found, "products array<bigint>, customers bigint, confidence double") \
+        .orderBy(F.desc("customers"), "products")

@@ -77,6 +77,15 @@ def test_purchase_sequences_against_brute_force(spark, sf_small):
     assert {tuple(r["products"]): (r["customers"], r["confidence"]) for r in got} == want
 
 
+def test_sequences_stage_one_row_per_customer(spark, sf_small, monkeypatch):
+    store = load_store(spark, sf_small)
+    lines = _lines(spark, [(c, p, p + d) for c in range(10) for p in range(6) for d in range(3)])
+    staged, checkpoint = [], type(lines).checkpoint
+    monkeypatch.setattr(type(lines), "checkpoint", lambda df, *a, **b: staged.append(df.count()) or checkpoint(df, *a, **b))
+    assert returning.purchase_sequences(type(store)(**{**store.tables(), "order_detail": lines}), 0.5).count() > 10
+    assert sum(staged) <= 10
+
+
 def test_levels_are_cut_best():
     rng = np.random.default_rng(2)
     for sales in (rng.normal(size=17), np.repeat([1.0, 9.0, 3.0], [5, 6, 5]) + rng.normal(size=16) * 0.3, np.ones(12), np.zeros(7)):
