@@ -55,6 +55,11 @@ def test_audit_scans_the_order_lines_once(spark, sf_small):
     assert plan.count("order_date#") and plan.count("Relation [order_id#") == 1
 
 
+def test_audit_sorts_no_order_lines(spark, sf_small):
+    plan = quality.order_line_checks(load_store(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_audit_counts_repeated_ids_and_nulls(spark, sf_small):
     store = load_store(spark, sf_small)
     lines = store.order_detail
