@@ -60,6 +60,11 @@ def test_audit_sorts_no_order_lines(spark, sf_small):
     assert "SortAggregate" not in plan
 
 
+def test_orphans_are_found_without_sorting_large_accounts(spark, sf_small):
+    plan = quality.orphan_order_lines(load_store(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_audit_counts_repeated_ids_and_nulls(spark, sf_small):
     store = load_store(spark, sf_small)
     lines = store.order_detail
