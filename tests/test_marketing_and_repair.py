@@ -60,6 +60,19 @@ def test_clean_store(spark, sf_mid, tmp_out):
     assert set(dropped["kept_order_id"]) <= set(got["order_id"])
 
 
+def test_cleaned_lines_are_worked_out_once(spark, sf_small, tmp_path, monkeypatch):
+    plans, write = {}, cleaning.write_table
+
+    def noted(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, path)
+    monkeypatch.setattr(cleaning, "write_table", noted)
+    cleaning.clean_store(load_store(spark, sf_small), str(tmp_path))
+    for name in ("order_detail", "orphan_lines", "repeated_lines"):
+        assert "Join" not in plans[name] and "Aggregate" not in plans[name]
+
+
+
 def _real_day(text: str, form: str) -> dt.date | None:
     try:
         return dt.datetime.strptime(text, form).date()
