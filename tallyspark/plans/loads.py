@@ -30,7 +30,7 @@ from tallyspark.operators.keymap import key_map
 from tallyspark.operators.lookup import required
 from tallyspark.plans import feed as feedplan
 from tallyspark.plans import keymaps, normalize, quality, reports
-from tallyspark.sources.store import read_back, write_table
+from tallyspark.sources.store import read_back, staged, write_table
 
 # Built table name -> store table it becomes.
 BUILT_TABLES = {
@@ -160,7 +160,7 @@ def load_built_store(spark: SparkSession, out_dir: str) -> Store:
 
 # Report suite ------------------------------------------------------------------------
 
-def report_frames(store: Store, name: str, sums: DataFrame | None = None) -> dict[str, DataFrame]:
+def report_frames(store: Store, name: str, sums: reports.Sums | None = None) -> dict[str, DataFrame]:
     """The eleven sales reports; ``name`` is the customer of the first two, the others may read ``sums``."""
     return {
         "customer_order_lines": reports.customer_order_lines(store, name),
@@ -181,13 +181,16 @@ def run_report_suite(spark: SparkSession, store: Store, out_dir: str, name: str,
                      parallel_jobs: int = 4, sums: DataFrame | None = None) -> DataFrame:
     """Write every report to ``out_dir/<report>`` (replacing earlier output); report row counts.
 
-    The order lines are added up once, unless ``sums`` brings that along.  The
+    The order lines are added up once, unless ``sums`` brings their daily sums
+    along, and those once more per quarter, customer and country.  The
     reports are independent, so their jobs are submitted from a few threads
     at once and share the cluster instead of queueing one by one.
     """
-    if sums is None:
-        sums = reports.daily_sums(store.order_detail, store.product_dim).checkpoint(eager=True)
-    frames = report_frames(store, name, sums)
+    days = staged(reports.daily_sums(store.order_detail, store.product_dim), "daily_sums") if sums is None else sums
+    quarters = staged(reports.quarter_sums(days.where("priced > 0")), "quarter_sums")
+    customers = staged(reports.customer_sums(quarters), "customer_sums")
+    countries = staged(reports.country_sums(store, customers), "country_sums")
+    frames = report_frames(store, name, reports.Sums(days, quarters, customers, countries))
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         counts = dict(zip(frames, pool.map(
             lambda item: write_table(item[1], f"{out_dir}/{item[0]}"), frames.items())))
