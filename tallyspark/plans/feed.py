@@ -10,6 +10,9 @@ into one typed row per purchase.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +66,8 @@ def feed_scan(feed: DataFrame) -> DataFrame:
     return cleaned(data_rows(feed).withColumn("_copy", F.row_number().over(first_copy)).where(F.col("_copy") == 1))
 
 
-def _faults_at(item: Column, i: Column) -> Column:
-    """Faults of purchase i: array of (position, reason), reason null if none.
+def _checks(item: Column) -> dict[str, Column]:
+    """Whether a purchase has each fault, by reason; never null.
 
     ``item`` is the i-th element of the zipped lists; a list without an
     item i contributes a null field (split never yields null items).
@@ -79,14 +82,13 @@ def _faults_at(item: Column, i: Column) -> Column:
         ~qty.rlike(QUANTITY_PATTERN) | qty.try_cast(T.LongType()).isNull())
     bad_date = date.isNotNull() & (
         ~date.rlike(DATE_PATTERN) | F.try_to_date(date, "yyyyMMdd").isNull())
-    pos = i.cast("long")
+    return {"missing_item": missing, "bad_price": bad_price, "bad_quantity": bad_qty, "bad_date": bad_date}
 
-    def fault(cond: Column, reason: str) -> Column:
-        return F.struct(pos.alias("position"),
-                        F.when(cond, F.lit(reason)).alias("reason"))
 
-    return F.array(fault(missing, "missing_item"), fault(bad_price, "bad_price"),
-                   fault(bad_qty, "bad_quantity"), fault(bad_date, "bad_date"))
+def _faults_at(item: Column, i: Column) -> Column:
+    """Faults of purchase i: array of (position, reason), reason null if none."""
+    return F.array(*[F.struct(i.cast("long").alias("position"), F.when(cond, F.lit(reason)).alias("reason"))
+                     for reason, cond in _checks(item).items()])
 
 
 def parse_lines(scan: DataFrame) -> DataFrame:
@@ -95,7 +97,8 @@ def parse_lines(scan: DataFrame) -> DataFrame:
     The six lists are split once and zipped into one array of structs, cut
     to the length of the product list: longer sibling lists are ignored and
     shorter ones leave null fields.  Each list expression is referenced once,
-    so the optimizer cannot re-split a list for every item.
+    so the optimizer cannot re-split a list for every item.  Faults are
+    listed only for lines that have any, which few do.
     """
     lists = scan.select(*scan.columns, *[split_items(f).alias(a) for f, a in ITEM_LISTS.items()])
     zipped = F.filter(F.arrays_zip(*[F.col(a) for a in ITEM_LISTS.values()]),
@@ -103,7 +106,8 @@ def parse_lines(scan: DataFrame) -> DataFrame:
     items = lists.select(*scan.columns, zipped.alias("_items"))
     faults = F.filter(F.flatten(F.transform(F.col("_items"), _faults_at)),
                       lambda f: f["reason"].isNotNull())
-    return items.withColumn("_faults", faults)
+    faulty = F.exists("_items", lambda item: reduce(or_, _checks(item).values()))
+    return items.withColumn("_faults", F.when(faulty, faults).otherwise(F.array()))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import first_name, full_name, last_name
 from tallyspark.model import Store
-from tallyspark.operators.dense_ids import assign_dense_ids
+from tallyspark.operators.dense_ids import assign_dense_ids, running_total
 from tallyspark.operators.keymap import key_map
 from tallyspark.operators.lookup import required
 from tallyspark.plans import feed as feedplan
@@ -38,11 +38,12 @@ def customer_lines(lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Customers with the feed line each comes from (internal form).
 
     One customer per accepted line; ids by first name, then feed order.
+    ``purchases`` counts what the line bought.
     """
     split = lines.select(
         "feed_file", "line_no", "name",
         first_name("name").alias("first_name"), last_name("name").alias("last_name"),
-        "address", "city", "country")
+        "address", "city", "country", F.size("_items").cast("long").alias("purchases"))
     located = split.join(countries.select("country", "country_id"), "country")
     return assign_dense_ids(located, ["first_name", "feed_file", "line_no"], "customer_id")
 
@@ -80,20 +81,23 @@ def build_order_detail(purchases: DataFrame, customers: DataFrame, products: Dat
     A line's customer is the highest customer id with the line's full name.
     The name lookup runs once per feed line (not per purchase) and purchases
     then join on the unique line key, so a name shared by a tenth of all
-    lines never concentrates purchases in one task.  A purchase whose line or
-    product is unknown stops the build.
+    lines never concentrates purchases in one task.  Only the lines are put in
+    order: a line's purchases follow each other, so their ids count on from the
+    purchases of earlier lines.  A purchase whose line or product is unknown
+    stops the build.
     """
     owners = key_map(customers, full_name("first_name", "last_name"), "customer_id", "name")
-    line_owner = customers.select("feed_file", "line_no", "name").join(owners, "name") \
-        .select("feed_file", "line_no", "customer_id")
+    line_owner = customers.select("feed_file", "line_no", "name", "purchases").join(owners, "name")
+    starts = running_total(line_owner, ["customer_id", "feed_file", "line_no"], {"_upto": "purchases"}) \
+        .select("feed_file", "line_no", "customer_id", (F.col("_upto") - F.col("purchases")).alias("_before"))
     product_ids = key_map(products, "product_name", "product_id")
     bought = purchases.select("feed_file", "line_no", "pos", "name", "product_name", "order_date", "quantity") \
-        .join(line_owner, ["feed_file", "line_no"], "left")
+        .join(starts, ["feed_file", "line_no"], "left")
     unknown = F.raise_error(F.concat(F.lit("unknown customer: "), F.col("name"))).cast("bigint")
     owned = bought.withColumn("customer_id", F.when(F.col("customer_id").isNotNull(), F.col("customer_id")).otherwise(unknown))
     resolved = required(owned.drop("name"), product_ids, "product_name", "product_id", "product")
-    ided = assign_dense_ids(resolved, ["customer_id", "feed_file", "line_no", "pos"], "order_id")
-    return ided.select("order_id", "customer_id", "product_id", "order_date", "quantity")
+    order_id = (F.col("_before") + F.col("pos") + 1).alias("order_id")
+    return resolved.select(order_id, "customer_id", "product_id", "order_date", "quantity")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tallyspark import jobs
+from tallyspark.functions import text
 from tallyspark.model import FEED_HEADER, FEED_SCHEMA
+from tallyspark.operators import dense_ids
 from tallyspark.plans import feed as feedplan
 from tallyspark.plans import normalize, reports
 from tallyspark.plans.feed_sql import BY_JOB
@@ -105,6 +107,27 @@ def test_edge_lines(spark):
     assert _rows(built.customer_dim) == [(1, "Mo", "", "", "Oslo", 1)]
 
 
+def test_checking_lines_needs_no_regular_expression_to_trim(spark):
+    parsed = feedplan.parse_lines(feedplan.feed_scan(_feed(spark, GOLDEN)))
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_white_space_character_is_trimmed(spark):
+    padded = [(chr(c), f"{chr(c)}a{chr(c)}b{chr(c)}{chr(c)}") for c in range(0x3100) if chr(c) != ";"]
+    df = spark.createDataFrame(padded, "c string, t string")
+    rows = df.select("t", F.col("c").rlike(text.WHITE_SPACE_CLASS).alias("white"), text.strip_ws("t").alias("both"), text.rstrip_ws("t").alias("right"))
+    for r in rows.collect():
+        pad = r["t"][0]
+        assert (r["both"], r["right"]) == ((f"a{pad}b", f"{pad}a{pad}b") if r["white"] else (r["t"], r["t"])), hex(ord(pad))
+
+
+def test_order_ids_put_lines_in_order_not_purchases(spark, monkeypatch):
+    ordered, layout = [], dense_ids.sorted_layout
+    monkeypatch.setattr(dense_ids, "sorted_layout", lambda df, *args: ordered.append(df) or layout(df, *args))
+    normalize.normalize(_feed(spark, GOLDEN))
+    assert max(df.count() for df in ordered) == len(GOLDEN)
+
+
 def test_ids_do_not_depend_on_partitioning(spark, sf_mid):
     feed = jobs._feed(spark, sf_mid)
     a = normalize.normalize(feed.repartition(3)).store.order_detail
