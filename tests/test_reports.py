@@ -73,3 +73,8 @@ def test_reports_from_sums_equal_those_from_lines_and_read_only_their_own_step(s
             for r in reports.max_days_without_order(store).collect()}
     assert gaps == {1: ("2022-01-21", "2022-04-01", 70.0), 2: ("2022-01-01", "2022-01-11", 10.0),
                     3: (None, "2022-05-05", None), 4: ("2022-05-05", "2022-05-05", 0.0)}
+
+
+def test_longest_gap_is_found_without_sorting(spark, sf_small):
+    plan = jobs.max_days_without_order(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
