@@ -11,7 +11,7 @@ into one typed row per purchase.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,16 @@ PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 QUANTITY_PATTERN = r"^-?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{8}$"
 
+# Whole lists whose items surely pass: quantities that fit a long, and days that
+# every year has.  Other lists may still be right, which takes a look at each item.
+_SURE_ITEMS = {
+    "unit_prices": r"[0-9]++(?:\.[0-9]++)?+",
+    "quantities": r"-?+[0-9]{1,18}+",
+    "order_dates": r"[1-9][0-9]{3}(?:(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
+                   r"|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31)",
+}
+SURE_LISTS = {field: rf"\A(?:{item};)*+{item}\z" for field, item in _SURE_ITEMS.items()}
+
 # Item lists of a parsed line, in field order.
 ITEM_LISTS = {
     "product_names": "_names",
@@ -97,8 +107,9 @@ def parse_lines(scan: DataFrame) -> DataFrame:
     The six lists are split once and zipped into one array of structs, cut
     to the length of the product list: longer sibling lists are ignored and
     shorter ones leave null fields.  Each list expression is referenced once,
-    so the optimizer cannot re-split a list for every item.  Faults are
-    listed only for lines that have any, which few do.
+    so the optimizer cannot re-split a list for every item.  Most lines are
+    found right by one look at each whole list; only the items of the others
+    are checked one by one.
     """
     lists = scan.select(*scan.columns, *[split_items(f).alias(a) for f, a in ITEM_LISTS.items()])
     zipped = F.filter(F.arrays_zip(*[F.col(a) for a in ITEM_LISTS.values()]),
@@ -106,8 +117,11 @@ def parse_lines(scan: DataFrame) -> DataFrame:
     items = lists.select(*scan.columns, zipped.alias("_items"))
     faults = F.filter(F.flatten(F.transform(F.col("_items"), _faults_at)),
                       lambda f: f["reason"].isNotNull())
-    faulty = F.exists("_items", lambda item: reduce(or_, _checks(item).values()))
-    return items.withColumn("_faults", F.when(faulty, faults).otherwise(F.array()))
+    # A list that is too short lacks the last item.
+    last = F.element_at("_items", -1)
+    right = reduce(and_, [F.col(field).rlike(pattern) for field, pattern in SURE_LISTS.items()]
+                   + [last[arr].isNotNull() for arr in ITEM_LISTS.values()])
+    return items.withColumn("_faults", F.when(right, F.array()).otherwise(faults))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions import money
 from tallyspark.functions.dates import utc_date, utc_hour
-from tallyspark.model import FEED_SCHEMA
+from tallyspark.model import FEED_SCHEMA, LIST_FIELDS
 from tallyspark.plans import feed as feedplan
 
 ALERT_SHARE = 0.01
@@ -66,23 +66,25 @@ def _write(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Ingest one micro-batch of raw feed rows into the outputs under ``out_dir``."""
     spark = batch.sparkSession
-    raw = batch.persist()
+    # These counts are all that is kept of the raw rows: reading the landed
+    # files a second time costs less than holding the whole batch.
+    intake = batch.groupBy("feed_file", utc_hour("received_at").alias("hour_start")) \
+        .agg(F.count(F.lit(1)).alias("raw_rows")).persist()
     try:
-        _write(raw.groupBy(utc_hour("received_at").alias("hour_start"))
-               .agg(F.count(F.lit(1)).alias("raw_rows")), out_dir, "intake_raw", batch_id)
+        _write(intake.groupBy("hour_start").agg(F.sum("raw_rows").alias("raw_rows")), out_dir, "intake_raw", batch_id)
 
-        scanned = feedplan.feed_scan(raw)
+        scanned = feedplan.feed_scan(batch)
         # A repeated delivery repeats whole files: only lines of files that an
         # earlier batch already saw need the line-level check.  The file list
         # of one batch is small, so it is collected and pushed into the scan.
         seen_files = _earlier(spark, out_dir, "file_lines", batch_id)
         if seen_files is not None:
-            again = [r["feed_file"] for r in raw.select("feed_file").distinct()
+            again = [r["feed_file"] for r in intake.select("feed_file").distinct()
                      .join(seen_files.select("feed_file"), "feed_file", "left_semi").collect()]
             if again:
                 seen = _earlier(spark, out_dir, "lines", batch_id).where(F.col("feed_file").isin(again))
                 scanned = scanned.join(seen.select(*KEY), KEY, "left_anti")
-        parsed = feedplan.parse_lines(scanned).persist()
+        parsed = feedplan.parse_lines(scanned).drop(*LIST_FIELDS).persist()
         try:
             rejected = F.size("_faults") > 0
             lines = parsed.select(
@@ -97,7 +99,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         finally:
             parsed.unpersist()
     finally:
-        raw.unpersist()
+        intake.unpersist()
 
 
 def _write_increments(spark: SparkSession, lines: DataFrame, bought: DataFrame, out_dir: str, batch_id: int) -> None:

@@ -121,6 +121,39 @@ def test_every_white_space_character_is_trimmed(spark):
         assert (r["both"], r["right"]) == ((f"a{pad}b", f"{pad}a{pad}b") if r["white"] else (r["t"], r["t"])), hex(ord(pad))
 
 
+def _real_day(text):
+    try:
+        dt.datetime.strptime(text, "%Y%m%d")
+    except ValueError:
+        return False
+    return True
+
+
+def test_each_item_is_judged_alone_and_in_a_list(spark):
+    # Made-up items, right ones and wrong ones.
+    dates = [f"{y}{m:02}{d:02}" for y in ("0004", "1900", "2000", "2023") for m in range(14) for d in range(33)]
+    prices = {"2": True, "2.50": True, "007.1": True, "2.": False, ".5": False, "-1": False, "": False, "1,5": False, "\u0662": False}
+    quantities = {"1": True, "-3": True, "9223372036854775807": True, "9223372036854775808": False, "--1": False,
+                  "1.0": False, "-": False, "": False, "0000000000000000000007": True}
+    cases = [("2.50", "1", d, None if _real_day(d) else "bad_date") for d in dates]
+    cases += [(p, "1", "20230101", None if ok else "bad_price") for p, ok in prices.items()]
+    cases += [("2.50", q, "20230101", None if ok else "bad_quantity") for q, ok in quantities.items()]
+    expected, rows = {}, []
+    for price, quantity, date, reason in cases:
+        for products, lists in (("Tea", (price, quantity, date)),
+                                ("Tea;Rye", (f"1.25; {price} ", f"2;\u00a0{quantity}", f"20221231;{date}\t"))):
+            rows.append(("Mo", "a", "Oslo", "Norway", "North", products, products, products, *lists))
+            expected[len(rows)] = [(products.count(";"), reason)] if reason else []
+    parsed = feedplan.parse_lines(feedplan.feed_scan(_feed(spark, rows)))
+    assert {r["line_no"]: [tuple(f) for f in r["_faults"]] for r in parsed.collect()} == expected
+
+
+def test_list_items_lose_every_outer_white_space(spark):
+    lists = {" Tea ;Rye 10 ;;0": ["Tea", "Rye 10", "", "0"], "\u3000Th\u00e9 ; \tRye\u00a0": ["Th\u00e9", "Rye"], "1;10;2": ["1", "10", "2"], "": [""]}
+    df = spark.createDataFrame([(t,) for t in lists], "t string")
+    assert {r["t"]: r["items"] for r in df.select("t", text.split_items("t").alias("items")).collect()} == lists
+
+
 def test_order_ids_put_lines_in_order_not_purchases(spark, monkeypatch):
     ordered, layout = [], dense_ids.sorted_layout
     monkeypatch.setattr(dense_ids, "sorted_layout", lambda df, *args: ordered.append(df) or layout(df, *args))
